@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roomcast.functions.text import utrim
+from roomcast.functions.text import sql_map, utrim
 
 # Accepted period words (Thai and English, case-sensitive) and the canonical period each one means.
 PERIOD_WORDS: dict[str, str] = {
@@ -31,10 +31,7 @@ REQUEST_ID_HEX_DIGITS = 8
 
 def canonical_period(word: Column) -> Column:
     """Canonical period of a request's period word after trimming outer white space; null if unknown."""
-    pairs = []
-    for k, v in PERIOD_WORDS.items():
-        pairs += [F.lit(k), F.lit(v)]
-    return F.try_element_at(F.create_map(*pairs), utrim(word))
+    return F.try_element_at(F.expr(sql_map(list(PERIOD_WORDS.items()))), utrim(word))
 
 
 def fit_score(seats: Column, capacity_min: Column, capacity_max: Column) -> Column:

@@ -2,15 +2,17 @@
 
 Raw room cells are free text (``317 บน``, ``อยุธยา - อาเซียน``). The text is
 reduced to word characters and Thai letters, lower-cased, and the first rule
-whose substrings all occur gives the label. The rule list is data; the Column
+whose substrings all occur gives the label. The rule list is data; the SQL
 expression is generated from it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomcast.functions.text import sql_map, sql_string
+
 # Ordered labelling rules: (alternatives, label). A rule matches when every
 # substring of any one alternative occurs in the cleaned text.
 ROOM_RULES: list[tuple[list[list[str]], str]] = [
@@ -55,32 +57,34 @@ def clean_room_text(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, _DROPPED_CHARACTERS, ""))
 
 
-def room_label(text: Column) -> Column:
-    """Canonical label of a raw room text, or null when no rule matches. Apply once."""
-    cleaned = clean_room_text(text)
-    expr = None
+def label_rule_sql(cleaned: str) -> str:
+    """The rule list as one SQL CASE expression over the cleaned-text column named ``cleaned``."""
+    branches = []
     for alternatives, label in ROOM_RULES:
-        cond = None
-        for subs in alternatives:
-            alt = None
-            for s in subs:
-                c = cleaned.contains(s)
-                alt = c if alt is None else alt & c
-            cond = alt if cond is None else cond | alt
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr.otherwise(F.lit(None).cast("string"))
+        conds = [
+            "(" + " AND ".join(f"contains(`{cleaned}`, {sql_string(sub)})" for sub in subs) + ")"
+            for subs in alternatives
+        ]
+        branches.append(f"WHEN {' OR '.join(conds)} THEN {sql_string(label)}")
+    return "CASE " + " ".join(branches) + " END"
+
+
+def add_room_label(df: DataFrame, text_col: str, out_col: str = "room") -> DataFrame:
+    """Add ``out_col``, the canonical label of ``text_col`` (the cleaned text is computed once)."""
+    return (
+        df.withColumns({"_rl_clean": clean_room_text(F.col(text_col))})
+        .withColumns({out_col: F.expr(label_rule_sql("_rl_clean"))})
+        .drop("_rl_clean")
+    )
 
 
-def _attribute_map(position: int) -> Column:
-    pairs = []
-    for label, values in ROOM_ATTRIBUTES.items():
-        pairs += [F.lit(label), F.lit(values[position])]
-    return F.create_map(*pairs)
+def _attribute_map(position: int) -> str:
+    return sql_map([(label, values[position]) for label, values in ROOM_ATTRIBUTES.items()])
 
 
-def room_price(label: Column) -> Column:
-    return F.try_element_at(_attribute_map(0), label).cast("int")
+def room_price(label_col: str) -> Column:
+    return F.expr(f"CAST(try_element_at({_attribute_map(0)}, `{label_col}`) AS INT)")
 
 
-def room_seats(label: Column) -> Column:
-    return F.try_element_at(_attribute_map(1), label).cast("int")
+def room_seats(label_col: str) -> Column:
+    return F.expr(f"CAST(try_element_at({_attribute_map(1)}, `{label_col}`) AS INT)")

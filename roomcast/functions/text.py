@@ -37,3 +37,16 @@ def thai_to_ascii_digits(col: Column) -> Column:
 def is_blank(col: Column) -> Column:
     """True when the text is null or holds only white space."""
     return col.isNull() | ~col.rlike(NON_WHITESPACE_CLASS)
+
+
+def sql_string(value: str) -> str:
+    """A Spark SQL string literal for ``value`` (single quotes and backslashes escaped)."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_map(pairs: list[tuple[str, object]]) -> str:
+    """A Spark SQL ``map(...)`` literal from (text key, value) pairs."""
+    items = []
+    for k, v in pairs:
+        items += [sql_string(k), sql_string(v) if isinstance(v, str) else repr(v)]
+    return "map(" + ", ".join(items) + ")"

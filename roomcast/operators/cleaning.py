@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomcast.functions.dates import parse_thai_date
-from roomcast.functions.rooms import room_label, room_price, room_seats
+from roomcast.functions.dates import add_thai_date
+from roomcast.functions.rooms import add_room_label, room_price, room_seats
 from roomcast.functions.text import NON_WHITESPACE_CLASS
-from roomcast.functions.times import day_period, parse_time_range
+from roomcast.functions.times import add_time_range
 from roomcast.sources.sheets import cell_at
 
 BOOKING_COLUMNS = [
@@ -33,25 +33,21 @@ def first_room_cell(rows: DataFrame) -> DataFrame:
         ),
         lambda s: s["text"].rlike(NON_WHITESPACE_CLASS),
     )
-    first = F.get(filled, 0)
-    return rows.withColumn("room_col", first["name"]).withColumn("room_text", first["text"])
+    return (
+        rows.withColumns({"_first_room": F.get(filled, 0)})
+        .withColumns({"room_col": F.col("_first_room.name"), "room_text": F.col("_first_room.text")})
+        .drop("_first_room")
+    )
 
 
 def parse_rows(rows: DataFrame) -> DataFrame:
     """Parse the department, time range, date of use and first room cell of every data row."""
-    time_text = cell_at("time_pos")
-    parsed = (
-        rows.withColumn("time_text", time_text)
-        .withColumn("department", cell_at("department_pos"))
-        .withColumn("date_text", cell_at("date_pos"))
-        .withColumn("_t", parse_time_range(F.col("time_text")))
-        .withColumn("duration_hours", F.col("_t.duration_hours"))
-        .withColumn("start_time", F.col("_t.start_time"))
-        .withColumn("end_time", F.col("_t.end_time"))
-        .drop("_t")
-        .withColumn("event_period", day_period(F.col("start_time"), F.col("end_time")))
-        .withColumn("date", parse_thai_date(F.col("date_text")))
-    )
+    fields = rows.withColumns({
+        "time_text": cell_at("time_pos"),
+        "department": cell_at("department_pos"),
+        "date_text": cell_at("date_pos"),
+    })
+    parsed = add_thai_date(add_time_range(fields, "time_text"), "date_text", "date")
     return first_room_cell(parsed)
 
 
@@ -65,11 +61,10 @@ def by_source_rows(parsed: DataFrame) -> DataFrame:
 
 def label_rooms(parsed: DataFrame) -> DataFrame:
     """Add the canonical ``room`` label and its fixed ``price`` and ``seats``."""
-    return (
-        parsed.withColumn("room", room_label(F.col("room_text")))
-        .withColumn("price", room_price(F.col("room")))
-        .withColumn("seats", room_seats(F.col("room")))
-    )
+    return add_room_label(parsed, "room_text", "room").withColumns({
+        "price": room_price("room"),
+        "seats": room_seats("room"),
+    })
 
 
 def reject_reason() -> F.Column:
@@ -86,9 +81,27 @@ def reject_reason() -> F.Column:
     )
 
 
+LABELLED_COLUMNS = [
+    "row_id", "manifest_id", "source_file", "sheet_index", "row_idx", "year_label", "time_text", "date_text",
+    "room_col", "room_text", *BOOKING_COLUMNS, "reason",
+]
+
+
+def evaluate_once(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Keep ``columns``, computed exactly once per row.
+
+    The parsed fields are long expressions. A later filter on them (``reason
+    IS NULL``) would otherwise be pushed down by Catalyst with the expressions
+    substituted - as far as the header join's condition, where it would run
+    for every candidate pair. Filters are not pushed below a generator, so the
+    values are passed through a one-element ``inline``.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in columns]))))
+
+
 def labelled_rows(rows: DataFrame) -> DataFrame:
     """Parsed and labelled data rows with a ``reason`` column (null for surviving rows)."""
-    return label_rooms(parse_rows(rows)).withColumn("reason", reject_reason())
+    return evaluate_once(label_rooms(parse_rows(rows)).withColumn("reason", reject_reason()), LABELLED_COLUMNS)
 
 
 def clean(labelled: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomcast.functions.dates import parse_thai_date
-from roomcast.functions.rooms import room_label, room_price, room_seats
-from roomcast.functions.times import day_period, parse_time_range
+from roomcast.functions.dates import add_thai_date
+from roomcast.functions.rooms import add_room_label, room_price, room_seats
+from roomcast.functions.times import add_time_range
 from roomcast.operators import cleaning as ops
 from roomcast.session import new_work_dir
 from roomcast.sources import sheets
@@ -62,19 +62,15 @@ def _distinct_field(spark: SparkSession, data_dir: str, pos_col: str, name: str)
 def time_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct time-range text parsed into duration, start, end and day period."""
     texts = _distinct_field(spark, data_dir, "time_pos", "time_text")
-    t = parse_time_range(F.col("time_text"))
-    return texts.select(
-        "time_text",
-        t["duration_hours"].alias("duration_hours"),
-        t["start_time"].alias("start_time"),
-        t["end_time"].alias("end_time"),
-    ).withColumn("event_period", day_period(F.col("start_time"), F.col("end_time")))
+    return add_time_range(texts, "time_text").select(
+        "time_text", "duration_hours", "start_time", "end_time", "event_period"
+    )
 
 
 def thai_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct date-of-use text parsed into a calendar date."""
     texts = _distinct_field(spark, data_dir, "date_pos", "date_text")
-    return texts.select("date_text", parse_thai_date(F.col("date_text")).alias("use_date"))
+    return add_thai_date(texts, "date_text", "use_date")
 
 
 def room_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +78,7 @@ def room_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     wb, rows = _inputs(spark, data_dir)
     cells = ops.first_room_cell(sheets.data_rows(wb, rows))
     texts = cells.select("room_text").where(F.col("room_text").isNotNull()).distinct()
-    return texts.select("room_text", room_label(F.col("room_text")).alias("room_label"))
+    return add_room_label(texts, "room_text", "room_label")
 
 
 def room_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +86,8 @@ def room_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = room_labels(spark, data_dir).select("room_label").where(F.col("room_label").isNotNull()).distinct()
     return labels.select(
         "room_label",
-        room_price(F.col("room_label")).alias("price"),
-        room_seats(F.col("room_label")).alias("seats"),
+        room_price("room_label").alias("price"),
+        room_seats("room_label").alias("seats"),
     )
 
 
@@ -120,7 +116,7 @@ def run_clean_bookings(spark: SparkSession, workbooks: DataFrame, sheet_rows: Da
     """
     paths = {k: f"{out_dir}/{k}" for k in ("labelled", "by_source", "clean", "csv", "rejects", "missing_sources")}
     labelled = ops.labelled_rows(sheets.data_rows(workbooks, sheet_rows))
-    write_parquet(labelled.drop("cells", "field_names", "field_pos", "room_slots"), paths["labelled"])
+    write_parquet(labelled, paths["labelled"])
     stored = spark.read.parquet(paths["labelled"])
     write_parquet(ops.by_source_rows(stored), paths["by_source"], partition_by=["source_file", "sheet_index"])
     write_parquet(ops.clean(stored), paths["clean"])

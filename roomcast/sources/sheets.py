@@ -30,7 +30,13 @@ def _position(headers: F.Column, name: str) -> F.Column:
     return F.when(pos > 0, (pos - 1).cast("int"))
 
 
-def listing_headers(workbooks: DataFrame, sheet_rows: DataFrame, workbook_rows: int | None = None) -> DataFrame:
+def listing_stats(workbooks: DataFrame) -> tuple[int, int]:
+    """(number of listings, largest skip_rows) in one small job."""
+    row = workbooks.agg(F.count("*").alias("n"), F.max("skip_rows").alias("m")).first()
+    return int(row["n"]), (-1 if row["m"] is None else int(row["m"]))
+
+
+def listing_headers(workbooks: DataFrame, sheet_rows: DataFrame, stats: tuple[int, int] | None = None) -> DataFrame:
     """One row per listing whose sheet has a header row.
 
     Columns: the listing's columns, ``headers`` (trimmed header texts),
@@ -42,13 +48,11 @@ def listing_headers(workbooks: DataFrame, sheet_rows: DataFrame, workbook_rows:
     listings = workbooks.select(
         "manifest_id", "source_file", "sheet_index", "skip_rows", "room_cols", "year_label"
     )
-    max_skip = listings.agg(F.max("skip_rows")).first()[0]
-    if max_skip is None:
-        max_skip = -1
+    n_listings, max_skip = stats or listing_stats(workbooks)
     header_cells = sheet_rows.where(F.col("row_idx") <= F.lit(max_skip)).select(
         *SHEET_KEY, "row_idx", "cells"
     )
-    dim = broadcast_if_small(listings, known_rows=workbook_rows)
+    dim = broadcast_if_small(listings, known_rows=n_listings)
     joined = header_cells.join(
         dim,
         (header_cells.source_file == dim.source_file)
@@ -80,9 +84,9 @@ def data_rows(workbooks: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     Title rows and the header row are dropped; blank and repeated rows stay; a
     sheet listed twice yields its rows once per listing.
     """
-    n_listings = workbooks.count()
-    heads = listing_headers(workbooks, sheet_rows, workbook_rows=n_listings)
-    dim = broadcast_if_small(heads, known_rows=n_listings)
+    stats = listing_stats(workbooks)
+    heads = listing_headers(workbooks, sheet_rows, stats)
+    dim = broadcast_if_small(heads, known_rows=stats[0])
     rows = sheet_rows.select("row_id", *SHEET_KEY, "row_idx", "cells")
     return rows.join(
         dim,
