@@ -195,3 +195,23 @@ SELECT l.manifest_id, CAST(l.position AS INTEGER) AS position, l.room_col
 FROM listed l LEFT JOIN headers h ON l.manifest_id = h.manifest_id
 WHERE NOT coalesce(list_contains(h.headers, l.room_col), false)
 """
+
+FIRST_ROOM_CELLS_SQL = rf"""
+WITH listing AS (
+  SELECT w.manifest_id, w.source_file, w.sheet_index, w.skip_rows, w.room_cols,
+         list_transform(h.cells, lambda x: regexp_replace(x, '^{_WS}+|{_WS}+$', '', 'g')) AS headers
+  FROM workbooks w
+  JOIN sheet_rows h
+    ON h.source_file = w.source_file AND h.sheet_index = w.sheet_index AND h.row_idx = w.skip_rows
+),
+candidates AS (
+  SELECT r.row_id, l.manifest_id,
+         list_filter(
+           list_transform(l.room_cols, lambda c: {{'name': c, 'text': r.cells[list_position(l.headers, c)]}}),
+           lambda x: regexp_matches(x.text, '{_NON_WS}'))[1] AS first_cell
+  FROM sheet_rows r
+  JOIN listing l
+    ON r.source_file = l.source_file AND r.sheet_index = l.sheet_index AND r.row_idx > l.skip_rows
+)
+SELECT row_id, manifest_id, first_cell.name AS room_col, first_cell.text AS room_text FROM candidates
+"""

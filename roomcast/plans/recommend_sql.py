@@ -68,7 +68,7 @@ SELECT request_key, len(errors) = 0 AS valid, errors, department, duration_hours
 FROM checked
 """
 
-ROOM_FIT_CANDIDATES_SQL = f"""
+_FIT_CANDIDATES_WIDE_SQL = f"""
 WITH v AS (SELECT request_key, seats FROM ({REQUEST_VALIDATION_SQL}) WHERE valid),
 c AS ({CATALOG_ROOMS_SQL}),
 scored AS (
@@ -81,8 +81,12 @@ SELECT request_key, catalog_pos, room_name, fit_score, seats, uuid, location_det
 FROM scored WHERE fit_score > 0
 """
 
+ROOM_FIT_CANDIDATES_SQL = f"""
+SELECT request_key, catalog_pos, room_name, fit_score FROM ({_FIT_CANDIDATES_WIDE_SQL})
+"""
+
 RECOMMEND_ROOMS_SQL = f"""
-WITH f AS ({ROOM_FIT_CANDIDATES_SQL}),
+WITH f AS ({_FIT_CANDIDATES_WIDE_SQL}),
 r AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY request_key ORDER BY fit_score DESC, catalog_pos) AS INTEGER) AS rank
   FROM f
