@@ -25,10 +25,16 @@ NUMERIC_WITH_PRICE = ["duration_hours", "price", "seats"]
 MIN_CLASS_ROWS = 2
 
 
-def trainable(clean: DataFrame, label: str = LABEL, min_rows: int = MIN_CLASS_ROWS) -> DataFrame:
-    """Clean rows whose class has at least ``min_rows`` rows (repeated rows count)."""
+def trainable(clean: DataFrame, label: str = LABEL, min_rows: int = MIN_CLASS_ROWS,
+              max_classes: int | None = None) -> DataFrame:
+    """Clean rows whose class has at least ``min_rows`` rows (repeated rows count).
+
+    ``max_classes`` is a known bound on the number of classes (the labelling
+    rules produce a fixed set); with it the class counts are broadcast without
+    a separate counting job.
+    """
     counts = clean.groupBy(label).agg(F.count("*").alias("_n")).where(F.col("_n") >= min_rows).select(label)
-    return clean.join(broadcast_if_small(counts), label, "left_semi").select(
+    return clean.join(broadcast_if_small(counts, known_rows=max_classes), label, "left_semi").select(
         *KEY_COLUMNS, "department", "duration_hours", "event_period", "seats", "price", label
     )
 

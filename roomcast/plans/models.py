@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roomcast.functions.rooms import ROOM_RULES
 from roomcast.operators import features as feat
 from roomcast.operators import metrics
 from roomcast.operators import recommend as rec
@@ -27,9 +28,25 @@ from roomcast.sources import configs, tables
 from roomcast.sources.sinks import write_parquet
 
 
+ROOM_LABEL_COUNT = len({label for _, label in ROOM_RULES})
+
+
 def trainable_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bookings of rooms seen at least twice: the classifiers' rows."""
-    return feat.trainable(clean_bookings_frame(spark, data_dir))
+    return feat.trainable(clean_bookings_frame(spark, data_dir), max_classes=ROOM_LABEL_COUNT)
+
+
+def stored_trainable(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Write the trainable rows once and read them back.
+
+    The model jobs make several passes (class counts, split ranks, encoder,
+    growth levels); reading a written table keeps each pass from re-running
+    the whole cleaning plan and cuts the lineage that a lost executor would
+    otherwise have to replay.
+    """
+    path = f"{work or new_work_dir(spark, 'trainable')}/clean"
+    write_parquet(clean_bookings_frame(spark, data_dir), path)
+    return feat.trainable(spark.read.parquet(path), max_classes=ROOM_LABEL_COUNT)
 
 
 def label_indices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +60,10 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.class_weights(trainable_bookings(spark, data_dir))
 
 
-def stratified_split_frame(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    return stratified_split(trainable_bookings(spark, data_dir), feat.LABEL, feat.KEY_COLUMNS, seed=seed)
+def stratified_split_frame(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                           work: str | None = None) -> DataFrame:
+    rows = stored_trainable(spark, data_dir, work)
+    return stratified_split(rows, feat.LABEL, feat.KEY_COLUMNS, seed=seed)
 
 
 def stratified_split_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +86,7 @@ def standard_scaling(spark: SparkSession, data_dir: str, use_price: bool = False
 
 def feature_vectors(spark: SparkSession, data_dir: str, use_price: bool = False) -> DataFrame:
     """Every trainable row encoded as the classifiers' feature vector."""
-    rows = trainable_bookings(spark, data_dir)
+    rows = stored_trainable(spark, data_dir)
     enc = feat.FeatureEncoder.fit(rows, use_price)
     return rows.select("row_id", "manifest_id", "room", enc.vector().alias("features"))
 
@@ -91,7 +110,7 @@ class Prepared:
 def prepare(spark: SparkSession, data_dir: str, use_price: bool = False, seed: int = DEFAULT_SEED) -> Prepared:
     """Write the seeded split once (cutting the cleaning lineage) and fit the encoder on train."""
     work = new_work_dir(spark, "room_models")
-    write_parquet(stratified_split_frame(spark, data_dir, seed), f"{work}/split")
+    write_parquet(stratified_split_frame(spark, data_dir, seed, work), f"{work}/split")
     split = spark.read.parquet(f"{work}/split")
     train = split.where(F.col("split") == "train")
     labels = feat.sorted_labels(train)

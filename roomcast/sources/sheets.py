@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roomcast.functions.text import utrim
 from roomcast.operators.joins import broadcast_if_small
+from roomcast.sources.tables import spread
 
 # Header texts of the fields the cleaning job reads.
 DEPARTMENT_HEADER = "หน่วยงานที่ขอใช้"
@@ -87,7 +88,7 @@ def data_rows(workbooks: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     stats = listing_stats(workbooks)
     heads = listing_headers(workbooks, sheet_rows, stats)
     dim = broadcast_if_small(heads, known_rows=stats[0])
-    rows = sheet_rows.select("row_id", *SHEET_KEY, "row_idx", "cells")
+    rows = spread(sheet_rows.select("row_id", *SHEET_KEY, "row_idx", "cells"))
     return rows.join(
         dim,
         (rows.source_file == dim.source_file)

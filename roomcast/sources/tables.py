@@ -74,3 +74,17 @@ def booking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def room_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "room_configs")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+
+    A large table arrives in many splits and is returned unchanged (no
+    shuffle). A small file with a single row group would otherwise put all
+    following narrow work in one task, so it is dealt round-robin over
+    ``defaultParallelism`` partitions.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
