@@ -1,0 +1,53 @@
+"""Limited-memory BFGS for smooth objectives whose value and gradient Spark computes.
+
+Only the parameter vector (classes x features) lives on the driver; every
+evaluation is one Spark job that sums per-partition losses and gradients.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def minimize(fun, x0: np.ndarray, max_iter: int = 100, memory: int = 10, tol: float = 1e-6):
+    """Minimise ``fun(x) -> (value, gradient)`` from ``x0``; returns ``(x, value, iterations)``."""
+    x = np.asarray(x0, dtype=float).copy()
+    f, g = fun(x)
+    s_hist, y_hist = [], []
+    it = 0
+    for it in range(1, max_iter + 1):
+        # Two-loop recursion for the search direction.
+        q = g.copy()
+        alphas = []
+        for s, y in zip(reversed(s_hist), reversed(y_hist)):
+            a = s.dot(q) / y.dot(s)
+            alphas.append(a)
+            q -= a * y
+        if s_hist:
+            q *= s_hist[-1].dot(y_hist[-1]) / y_hist[-1].dot(y_hist[-1])
+        for (s, y), a in zip(zip(s_hist, y_hist), reversed(alphas)):
+            b = y.dot(q) / y.dot(s)
+            q += s * (a - b)
+        d = -q
+        if g.dot(d) >= 0:
+            d = -g
+        # Backtracking line search (Armijo).
+        step = 1.0
+        while True:
+            x_new = x + step * d
+            f_new, g_new = fun(x_new)
+            if f_new <= f + 1e-4 * step * g.dot(d) or step < 1e-10:
+                break
+            step *= 0.5
+        s, y = x_new - x, g_new - g
+        if y.dot(s) > 1e-12:
+            s_hist.append(s)
+            y_hist.append(y)
+            if len(s_hist) > memory:
+                s_hist.pop(0)
+                y_hist.pop(0)
+        converged = abs(f - f_new) <= tol * max(1.0, abs(f))
+        x, f, g = x_new, f_new, g_new
+        if converged or np.linalg.norm(g) <= tol:
+            break
+    return x, f, it

@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -263,3 +264,306 @@ def alias_catalog_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.join(F.broadcast(cat), "catalog_name", "left").select(
         "room", "catalog_name", F.col("catalog_pos").isNotNull().alias("in_catalog"), "catalog_pos", "bookings"
     )
+
+
+# ----------------------------------------------------------------- nearest neighbours
+
+def knn_predictions(rows: DataFrame, train: DataFrame, encoder: feat.FeatureEncoder, labels: list,
+                    k: int = 15) -> DataFrame:
+    """``rows`` with a ``prediction`` column from the k-nearest-neighbour vote over ``train``."""
+    from roomcast.operators import knn
+
+    idx = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("room")) - 1
+    tr = train.select(F.lit(0).alias("grp"), *encoder.numeric, *feat.CATEGORICAL, idx.cast("int").alias("label_idx"))
+    q = rows.withColumn("grp", F.lit(0))
+    vocab = {0: {c: set(v) for c, v in encoder.categories.items()}}
+    pred = knn.predict(q, tr, encoder.numeric, {0: encoder.scales}, vocab, len(labels), k)
+    names = F.array(*[F.lit(x) for x in labels])
+    pred = pred.select("grp", *encoder.numeric, *feat.CATEGORICAL, F.get(names, F.col("prediction")).alias("prediction"))
+    return q.join(pred, ["grp", *encoder.numeric, *feat.CATEGORICAL]).drop("grp")
+
+
+def train_room_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance-weighted 15-nearest-neighbour accuracy on the shared split."""
+    prep = prepare(spark, data_dir)
+    scored = knn_predictions(prep.split, prep.train, prep.encoder, prep.labels)
+    return metrics.accuracy_row(scored, "knn")
+
+
+# ----------------------------------------------------------------- kernel SVM
+
+def encoded(df: DataFrame, encoder: feat.FeatureEncoder) -> DataFrame:
+    return df.withColumn("features", encoder.vector())
+
+
+def scaled_columns(encoder: feat.FeatureEncoder) -> dict:
+    return {c: encoder.scaled(c) for c in encoder.numeric}
+
+
+def run_svm_training(spark: SparkSession, data_dir: str, prep: "Prepared | None" = None) -> dict:
+    """Fit the kernel SVM on the train split, save it with its encoder, write its metrics row."""
+    from roomcast.operators.svm import fit_kernel_svm
+
+    prep = prep or prepare(spark, data_dir)
+    train = with_class_weights(prep.train, prep.train)
+    model = fit_kernel_svm(train, prep.labels, prep.encoder.numeric, scaled_columns(prep.encoder),
+                           feat.CATEGORICAL, key_cols=feat.KEY_COLUMNS)
+    paths = {"model": f"{prep.work}/svm_model", "metrics": f"{prep.work}/svm_metrics"}
+    model.save(spark, paths["model"])
+    spark.createDataFrame([(prep.encoder.to_json(),)], "encoder string").coalesce(1).write.mode("overwrite").parquet(
+        f"{paths['model']}/encoder")
+    scored = model.transform(prep.split, scaled_columns(prep.encoder))
+    write_parquet(metrics.accuracy_row(scored, "svm"), paths["metrics"])
+    return paths
+
+
+def train_room_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate RBF-kernel SVM (Nystroem features, one-vs-rest, calibrated): metrics row."""
+    return spark.read.parquet(run_svm_training(spark, data_dir)["metrics"])
+
+
+# ----------------------------------------------------------------- model comparison
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train tree, kernel SVM and kNN on one shared split; save the tree; write the comparison table."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    prep = prepare(spark, data_dir)
+    out = f"{prep.work}/comparison"
+
+    def tree_job():
+        train = with_class_weights(prep.train, prep.train)
+        model = fit_tree(train, prep.encoder, prep.labels, TreeParams())
+        model.save(spark, f"{prep.work}/model")
+        scored = prep.split.withColumn("prediction", model.predict_column())
+        return metrics.accuracy_row(scored, "decision_tree")
+
+    def svm_job():
+        return spark.read.parquet(run_svm_training(spark, data_dir, prep)["metrics"])
+
+    def knn_job():
+        return metrics.accuracy_row(knn_predictions(prep.split, prep.train, prep.encoder, prep.labels), "knn")
+
+    # The three fits are independent Spark jobs; running them from threads lets them share the cluster.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        rows = [f.result().collect()[0] for f in [pool.submit(tree_job), pool.submit(svm_job), pool.submit(knn_job)]]
+    schema = "model string, train_accuracy double, test_accuracy double, gap double, train_rows long, test_rows long"
+    write_parquet(spark.createDataFrame([tuple(r) for r in rows], schema), out)
+    return spark.read.parquet(out)
+
+
+def compare_room_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decision tree, kernel SVM and kNN compared by train and test accuracy on one split."""
+    return compare_models(spark, data_dir)
+
+
+def model_accuracy_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison in long form: one row per model and accuracy kind."""
+    wide = compare_models(spark, data_dir)
+    return wide.select("model", F.expr(
+        "stack(2, 'train_accuracy', train_accuracy, 'test_accuracy', test_accuracy) AS (metric, value)"))
+
+
+# ----------------------------------------------------------------- cross-validation and tuning
+
+def _fold_frames(rows: DataFrame, k: int = 5):
+    from roomcast.operators.split import stratified_folds
+
+    return stratified_folds(rows, feat.LABEL, feat.KEY_COLUMNS, k=k)
+
+
+def _fold_encoders(folded: DataFrame, k: int) -> dict:
+    return {f: feat.FeatureEncoder.fit(folded.where(F.col("fold") != f)) for f in range(k)}
+
+
+def _fold_weights(folded: DataFrame, k: int) -> DataFrame:
+    """Balanced class weights of every fold's training part: (fold_id, room, weight)."""
+    counts = folded.groupBy("fold", feat.LABEL).agg(F.count("*").alias("n"))
+    parts = []
+    for f in range(k):
+        part = counts.where(F.col("fold") != f).groupBy(feat.LABEL).agg(F.sum("n").alias("rows"))
+        parts.append(part.withColumn("fold_id", F.lit(f)))
+    table = parts[0]
+    for p in parts[1:]:
+        table = table.unionByName(p)
+    w = Window.partitionBy("fold_id")
+    return table.withColumn("weight", F.sum("rows").over(w).cast("double") / (F.count("*").over(w) * F.col("rows")))
+
+
+def _tree_fold_training(folded: DataFrame, k: int, tree_ids: dict, weights: DataFrame) -> DataFrame:
+    """Rows copied once per tree they train (tree trains on every fold but its own)."""
+    ids = F.array(*[F.lit(t) for t in tree_ids])
+    fold_of = F.create_map(*[x for t, f in tree_ids.items() for x in (F.lit(t), F.lit(f))])
+    exploded = folded.withColumn("tree", F.explode(ids)).where(F.try_element_at(fold_of, F.col("tree")) != F.col("fold"))
+    exploded = exploded.withColumn("fold_id", F.try_element_at(fold_of, F.col("tree")))
+    return exploded.join(F.broadcast(weights.select("fold_id", feat.LABEL, "weight")), ["fold_id", feat.LABEL])
+
+
+def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    from concurrent.futures import ThreadPoolExecutor
+
+    from roomcast.operators.tree import fit_trees
+    from roomcast.operators.svm import fit_kernel_svm
+
+    work = new_work_dir(spark, "cross_validation")
+    rows = stored_trainable(spark, data_dir, work)
+    write_parquet(_fold_frames(rows, k), f"{work}/folds")
+    folded = spark.read.parquet(f"{work}/folds")
+    labels = feat.sorted_labels(folded)
+    encoders = _fold_encoders(folded, k)
+    weights = _fold_weights(folded, k)
+    correct = (F.col("room") == F.col("prediction")).cast("double")
+
+    def fold_scores(scored: DataFrame) -> list:
+        got = {r["fold"]: r["acc"] for r in scored.groupBy("fold").agg(F.avg(correct).alias("acc")).collect()}
+        return [float(got.get(f, 0.0)) for f in range(k)]
+
+    def tree_scores():
+        data = _tree_fold_training(folded, k, {f: f for f in range(k)}, weights)
+        models = fit_trees(data, encoders, {f: TreeParams() for f in range(k)}, labels)
+        pred = None
+        for f, m in models.items():
+            e = m.predict_column()
+            pred = F.when(F.col("fold") == f, e) if pred is None else pred.when(F.col("fold") == f, e)
+        return fold_scores(folded.withColumn("prediction", pred))
+
+    def knn_scores():
+        from roomcast.operators import knn
+
+        idx = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("room")) - 1
+        numeric = encoders[0].numeric
+        train = folded.withColumn("grp", F.explode(F.array(*[F.lit(f) for f in range(k)]))).where(
+            F.col("grp") != F.col("fold")
+        ).select("grp", *numeric, *feat.CATEGORICAL, idx.cast("int").alias("label_idx"))
+        queries = folded.withColumn("grp", F.col("fold"))
+        vocab = {f: {c: set(v) for c, v in e.categories.items()} for f, e in encoders.items()}
+        pred = knn.predict(queries, train, numeric, {f: e.scales for f, e in encoders.items()}, vocab, len(labels))
+        names = F.array(*[F.lit(x) for x in labels])
+        pred = pred.select("grp", *numeric, *feat.CATEGORICAL, F.get(names, F.col("prediction")).alias("prediction"))
+        return fold_scores(queries.join(pred, ["grp", *numeric, *feat.CATEGORICAL]))
+
+    def svm_fold(f: int) -> float:
+        enc = encoders[f]
+        train = folded.where(F.col("fold") != f).join(
+            F.broadcast(weights.where(F.col("fold_id") == f).select(feat.LABEL, "weight")), feat.LABEL)
+        model = fit_kernel_svm(train, labels, enc.numeric, scaled_columns(enc), feat.CATEGORICAL, calibrate=False)
+        scored = model.transform(folded.where(F.col("fold") == f), scaled_columns(enc))
+        return float(scored.agg(F.avg(correct)).first()[0])
+
+    with ThreadPoolExecutor(max_workers=k + 2) as pool:
+        tree_f = pool.submit(tree_scores)
+        knn_f = pool.submit(knn_scores)
+        svm_fs = [pool.submit(svm_fold, f) for f in range(k)]
+        results = {"decision_tree": tree_f.result(), "svm": [x.result() for x in svm_fs], "knn": knn_f.result()}
+    out = []
+    for model, scores in results.items():
+        arr = np.asarray(scores)
+        out.append((model, float(arr.mean()), float(arr.std()), [float(x) for x in scores]))
+    table = spark.createDataFrame(out, "model string, cv_mean double, cv_std double, fold_scores array<double>")
+    write_parquet(table, f"{work}/scores")
+    return spark.read.parquet(f"{work}/scores")
+
+
+def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold stratified cross-validation of the three classifiers over all trainable rows."""
+    return cross_validate(spark, data_dir)
+
+
+TUNING_GRID = {"max_depth": [3, 4, 5, 6], "min_leaf": [5, 10, 15, 20], "ccp_alpha": [0.001, 0.005, 0.01]}
+
+
+def tune_tree(spark: SparkSession, data_dir: str, grid: dict = TUNING_GRID, k: int = 5) -> DataFrame:
+    """Grid search of depth, leaf size and pruning by k-fold accuracy on the train split; refit the best.
+
+    Trees of one (fold, leaf size) share their greedy growth: the tree of a
+    smaller depth is the deeper tree cut short, and pruning is applied after
+    growth, so one growth pass serves every depth and alpha of the grid.
+    """
+    from roomcast.operators.tree import copy_tree, fit_trees, grow_trees, prune, truncate, TreeModel
+
+    prep = prepare(spark, data_dir)
+    write_parquet(_fold_frames(prep.train.drop("split"), k), f"{prep.work}/tuning_folds")
+    folded = spark.read.parquet(f"{prep.work}/tuning_folds")
+    labels = prep.labels
+    encoders = _fold_encoders(folded, k)
+    weights = _fold_weights(folded, k)
+    depth_max = max(grid["max_depth"])
+    tree_ids = {}
+    for f in range(k):
+        for j, leaf in enumerate(grid["min_leaf"]):
+            tree_ids[f * len(grid["min_leaf"]) + j] = f
+    params = {t: TreeParams(depth_max, grid["min_leaf"][t % len(grid["min_leaf"])], 0.0) for t in tree_ids}
+    data = _tree_fold_training(folded, k, tree_ids, weights)
+    idx = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("room")) - 1
+    prepared = data.select("tree", idx.cast("int").alias("label_idx"), F.col("weight").alias("w"),
+                           *encoders[0].numeric, *feat.CATEGORICAL)
+    roots = grow_trees(prepared, {t: encoders[f] for t, f in tree_ids.items()}, params, len(labels))
+    combos = [(d, leaf, a) for d in grid["max_depth"] for leaf in grid["min_leaf"] for a in grid["ccp_alpha"]]
+    compact = folded.groupBy("fold", "room", *encoders[0].numeric, *feat.CATEGORICAL).agg(F.count("*").alias("n"))
+    compact = compact.persist()
+    sizes = {r["fold"]: r["n"] for r in compact.groupBy("fold").agg(F.sum("n").alias("n")).collect()}
+    scores = {}
+    batch = 8
+    for start in range(0, len(combos), batch):
+        cols = []
+        for ci, (d, leaf, a) in enumerate(combos[start:start + batch]):
+            pred = None
+            for f in range(k):
+                t = f * len(grid["min_leaf"]) + grid["min_leaf"].index(leaf)
+                model = TreeModel(encoders[f], labels, prune(truncate(copy_tree(roots[t]), d), a), params[t])
+                e = model.predict_column()
+                pred = F.when(F.col("fold") == f, e) if pred is None else pred.when(F.col("fold") == f, e)
+            cols.append(F.sum(F.when(pred == F.col("room"), F.col("n")).otherwise(0)).alias(f"c{start + ci}"))
+        for r in compact.groupBy("fold").agg(*cols).collect():
+            for ci in range(len(cols)):
+                scores.setdefault(start + ci, {})[r["fold"]] = r[f"c{start + ci}"] / sizes[r["fold"]]
+    compact.unpersist()
+    rows = []
+    for ci, (d, leaf, a) in enumerate(combos):
+        arr = np.asarray([scores[ci].get(f, 0.0) for f in range(k)])
+        rows.append((d, leaf, float(a), float(arr.mean()), float(arr.std())))
+    table = spark.createDataFrame(rows, "max_depth int, min_leaf int, ccp_alpha double, mean_score double, std_score double")
+    table = table.withColumn("rank", F.rank().over(Window.orderBy(F.desc("mean_score"))).cast("int"))
+    write_parquet(table, f"{prep.work}/tuning")
+    best = spark.read.parquet(f"{prep.work}/tuning").orderBy("rank", "max_depth", "min_leaf", "ccp_alpha").first()
+    best_params = TreeParams(best["max_depth"], best["min_leaf"], best["ccp_alpha"])
+    refit = fit_tree(with_class_weights(prep.train, prep.train), prep.encoder, labels, best_params)
+    refit.save(spark, f"{prep.work}/tuned_model")
+    return spark.read.parquet(f"{prep.work}/tuning")
+
+
+def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated grid search of the tree's depth, leaf size and pruning strength."""
+    return tune_tree(spark, data_dir)
+
+
+# ----------------------------------------------------------------- principal components
+
+def pca_projection(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
+    """Projections of every encoded booking on the first two principal components (centred)."""
+    vectors = feature_vectors(spark, data_dir)
+    comps, mean = principal_components(vectors, k)
+    return project(vectors, comps, mean).select("row_id", "manifest_id", "room", "pc1", "pc2")
+
+
+def principal_components(vectors: DataFrame, k: int = 2):
+    """Top-``k`` unit eigenvectors of the feature covariance (MLlib PCA) and the feature means."""
+    from pyspark.ml.feature import PCA
+    from pyspark.ml.functions import array_to_vector
+
+    vec = vectors.select(array_to_vector("features").alias("v"), "features")
+    model = PCA(k=k, inputCol="v", outputCol="p").fit(vec)
+    comps = model.pc.toArray()  # (features, k)
+    dim = comps.shape[0]
+    mean = np.asarray(vectors.agg(F.array(*[F.avg(F.col("features")[i]) for i in range(dim)])).first()[0])
+    return comps, mean
+
+
+def project(vectors: DataFrame, comps: np.ndarray, mean: np.ndarray) -> DataFrame:
+    cols = {}
+    for j in range(comps.shape[1]):
+        w = F.array(*[F.lit(float(x)) for x in comps[:, j]])
+        shift = float(mean @ comps[:, j])
+        dot = F.aggregate(F.zip_with("features", w, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+        cols[f"pc{j + 1}"] = dot - F.lit(shift)
+    return vectors.withColumns(cols)
