@@ -54,14 +54,17 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return validate_rows(distinct)
 
 
-def validate_rows(rows: DataFrame) -> DataFrame:
-    """Validate already de-duplicated request rows (shared by the batch and streaming jobs)."""
+def validate_rows(rows: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Validate already de-duplicated request rows (shared by the batch and streaming jobs).
+
+    ``keep`` names extra input columns to carry along (for example ``sent_at``).
+    """
     errors = validation_errors(rows)
     return (
         rows.withColumn("errors", errors)
         .withColumn("valid", F.size("errors") == 0)
         .withColumn("event_period", F.when(F.col("valid"), canonical_period(F.col("event_period"))))
-        .select(*VALIDATION_COLUMNS)
+        .select(*VALIDATION_COLUMNS, *keep)
     )
 
 

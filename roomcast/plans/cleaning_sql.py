@@ -215,3 +215,9 @@ candidates AS (
 )
 SELECT row_id, manifest_id, first_cell.name AS room_col, first_cell.text AS room_text FROM candidates
 """
+
+EXPORT_BOOKINGS_CSV_SQL = f"""
+SELECT department, duration_hours, start_time, end_time, event_period, strftime(date, '%Y-%m-%d') AS date,
+       room, price, seats
+FROM ({CLEAN_BOOKINGS_SQL})
+"""

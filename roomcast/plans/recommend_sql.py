@@ -132,3 +132,13 @@ SELECT c.catalog_pos, c.room_name,
   (SELECT count(*) FROM r WHERE r.catalog_pos = c.catalog_pos AND r.rank = 1) AS first_count
 FROM c
 """
+
+REQUEST_VOLUME_SQL = f"""
+SELECT date_trunc('hour', timezone('UTC', r.sent_at)) AS window_start, v.event_period,
+       count(*) AS requests, CAST(sum(v.seats) AS BIGINT) AS seats_total
+FROM ({REQUEST_VALIDATION_SQL}) v
+JOIN (SELECT DISTINCT ON (request_key) request_key, sent_at FROM booking_requests ORDER BY request_key) r
+  ON r.request_key = v.request_key
+WHERE v.valid
+GROUP BY ALL
+"""

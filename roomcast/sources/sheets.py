@@ -79,36 +79,51 @@ def listing_headers(workbooks: DataFrame, sheet_rows: DataFrame, stats: tuple[in
     )
 
 
-def data_rows(workbooks: DataFrame, sheet_rows: DataFrame) -> DataFrame:
+def data_rows(workbooks: DataFrame, sheet_rows: DataFrame, header_rows: DataFrame | None = None) -> DataFrame:
     """Every (listing, data row) pair with the listing's header positions attached.
 
     Title rows and the header row are dropped; blank and repeated rows stay; a
-    sheet listed twice yields its rows once per listing.
+    sheet listed twice yields its rows once per listing. ``header_rows`` is
+    where the header rows are looked up (by default ``sheet_rows`` itself; the
+    incremental and streaming jobs pass the header rows they have stored).
     """
     stats = listing_stats(workbooks)
-    heads = listing_headers(workbooks, sheet_rows, stats)
+    heads = listing_headers(workbooks, sheet_rows if header_rows is None else header_rows, stats)
     dim = broadcast_if_small(heads, known_rows=stats[0])
-    rows = spread(sheet_rows.select("row_id", *SHEET_KEY, "row_idx", "cells"))
+    rows = spread(sheet_rows.select("row_id", *SHEET_KEY, "row_idx", "cells")).alias("r")
+    d = dim.alias("d")
+    r_, d_ = (lambda c: F.col(f"r.{c}")), (lambda c: F.col(f"d.{c}"))
     return rows.join(
-        dim,
-        (rows.source_file == dim.source_file)
-        & (rows.sheet_index == dim.sheet_index)
-        & (rows.row_idx > dim.skip_rows),
+        d,
+        (r_("source_file") == d_("source_file")) & (r_("sheet_index") == d_("sheet_index"))
+        & (r_("row_idx") > d_("skip_rows")),
     ).select(
-        rows.row_id,
-        dim.manifest_id,
-        rows.source_file,
-        rows.sheet_index,
-        rows.row_idx,
-        rows.cells,
-        dim.year_label,
-        dim.field_names,
-        dim.field_pos,
-        dim.department_pos,
-        dim.date_pos,
-        dim.time_pos,
-        dim.room_slots,
+        r_("row_id").alias("row_id"),
+        d_("manifest_id").alias("manifest_id"),
+        r_("source_file").alias("source_file"),
+        r_("sheet_index").alias("sheet_index"),
+        r_("row_idx").alias("row_idx"),
+        r_("cells").alias("cells"),
+        *[d_(c).alias(c) for c in (
+            "year_label", "field_names", "field_pos", "department_pos", "date_pos", "time_pos", "room_slots")],
+    )
+
+
+def header_rows_of(workbooks: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``rows`` that are the header row of some listing (sheet_rows columns)."""
+    keys = workbooks.select(*SHEET_KEY, F.col("skip_rows").alias("row_idx")).distinct()
+    return rows.join(broadcast_if_small(keys), [*SHEET_KEY, "row_idx"], "left_semi")
+
+
+def data_rows_of(workbooks: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``rows`` below the header row of some listing (whether or not the header is known)."""
+    skips = broadcast_if_small(workbooks.select(*SHEET_KEY, "skip_rows").distinct())
+    cond = (
+        (rows.source_file == skips.source_file)
+        & (rows.sheet_index == skips.sheet_index)
+        & (rows.row_idx > skips.skip_rows)
     )
+    return rows.join(skips, cond, "left_semi")
 
 
 def cell_at(pos: str) -> F.Column:
