@@ -47,7 +47,7 @@ def with_class_rank(df: DataFrame, label: str, key_cols: list[str], seed: int =
     ).drop("_h", "_bucket", "_offset")
 
 
-def test_quotas(class_counts: dict, test_fraction: float = TEST_FRACTION) -> dict:
+def split_quotas(class_counts: dict, test_fraction: float = TEST_FRACTION) -> dict:
     """Test rows per class: ``t = ceil(f * n)`` shared by largest remainder (ties by class)."""
     n = sum(class_counts.values())
     t = math.ceil(Fraction(str(test_fraction)) * n)
@@ -61,9 +61,9 @@ def test_quotas(class_counts: dict, test_fraction: float = TEST_FRACTION) -> dic
 
 def stratified_split(df: DataFrame, label: str, key_cols: list[str], test_fraction: float = TEST_FRACTION,
                      seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``split`` = ``train`` or ``test`` with per-class test counts from ``test_quotas``."""
+    """Add ``split`` = ``train`` or ``test`` with per-class test counts from ``split_quotas``."""
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count("*").alias("n")).collect()}
-    quotas = test_quotas(counts, test_fraction)
+    quotas = split_quotas(counts, test_fraction)
     spark = df.sparkSession
     quota_df = spark.createDataFrame(list(quotas.items()), f"{label} string, _quota long")
     ranked = with_class_rank(df, label, key_cols, seed)
