@@ -352,14 +352,22 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+_COMPARISONS: dict = {}
+
+
 def compare_room_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decision tree, kernel SVM and kNN compared by train and test accuracy on one split."""
-    return compare_models(spark, data_dir)
+    table = compare_models(spark, data_dir)
+    _COMPARISONS[(spark.sparkContext.applicationId, os.path.abspath(data_dir))] = table
+    return table
 
 
 def model_accuracy_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comparison in long form: one row per model and accuracy kind."""
-    wide = compare_models(spark, data_dir)
+    """The comparison in long form: one row per model and accuracy kind (reusing this session's comparison)."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    wide = _COMPARISONS.get(key)
+    if wide is None:
+        wide = compare_room_models(spark, data_dir)
     return wide.select("model", F.expr(
         "stack(2, 'train_accuracy', train_accuracy, 'test_accuracy', test_accuracy) AS (metric, value)"))
 
