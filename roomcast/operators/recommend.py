@@ -46,11 +46,15 @@ def validation_errors(df: DataFrame) -> F.Column:
 def validate_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct request_key with ``valid``, ``errors`` and the canonical period.
 
-    Redelivered copies are identical, so any one row per key stands for all;
-    ``dropDuplicates`` aggregates map-side first, which also absorbs a key that
-    is redelivered very many times.
+    Redelivered copies are identical in every column, so a plain ``distinct``
+    over the columns used leaves one row per key. It runs as a hash aggregate
+    that combines map-side first (a key redelivered very many times collapses
+    before the shuffle); keeping "any one row per key" instead would need a
+    sort-based aggregate over the string columns.
     """
-    distinct = requests.dropDuplicates(["request_key"])
+    distinct = requests.select(
+        "request_key", "department", "duration_hours", "event_period", "seats", "received_at"
+    ).distinct()
     return validate_rows(distinct)
 
 
