@@ -575,3 +575,41 @@ def project(vectors: DataFrame, comps: np.ndarray, mean: np.ndarray) -> DataFram
         dot = F.aggregate(F.zip_with("features", w, lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
         cols[f"pc{j + 1}"] = dot - F.lit(shift)
     return vectors.withColumns(cols)
+
+
+# ----------------------------------------------------------------- decision surface
+
+def decision_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted room of the kernel SVM and of kNN over a grid of the train-fitted PCA plane."""
+    from roomcast.operators import surface
+    from roomcast.operators.svm import fit_kernel_svm
+
+    prep = prepare(spark, data_dir)
+    vectors = prep.split.withColumn("features", prep.encoder.vector())
+    comps, mean = principal_components(vectors.where(F.col("split") == "train"), 2)
+    write_parquet(project(vectors, comps, mean).select("row_id", "manifest_id", "room", "split", "pc1", "pc2"),
+                  f"{prep.work}/plane")
+    plane = spark.read.parquet(f"{prep.work}/plane")
+    b = plane.agg(F.min("pc1"), F.max("pc1"), F.min("pc2"), F.max("pc2")).first()
+    x_lo, x_hi, y_lo, y_hi = (float(v) for v in b)
+    points = surface.grid(spark, x_lo, x_hi, y_lo, y_hi)
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_parquet(points.repartition(n_parts), f"{prep.work}/grid")
+    points = spark.read.parquet(f"{prep.work}/grid")
+    train = with_class_weights(plane.where(F.col("split") == "train"), plane.where(F.col("split") == "train"))
+    labels = prep.labels
+    names = F.array(*[F.lit(x) for x in labels])
+
+    plain = {"pc1": F.col("pc1"), "pc2": F.col("pc2")}
+    svm = fit_kernel_svm(train, labels, ["pc1", "pc2"], plain, [], calibrate=False)
+    svm_grid = svm.transform(points.select(F.col("x").alias("pc1"), F.col("y").alias("pc2")), plain).select(
+        F.lit("svm").alias("model"), F.col("pc1").alias("x"), F.col("pc2").alias("y"),
+        F.col("prediction").alias("predicted_room"))
+
+    idx = F.array_position(names, F.col("room")) - 1
+    knn_pts = train.select(F.col("pc1").alias("px"), F.col("pc2").alias("py"), idx.cast("int").alias("label_idx"))
+    bounds = (x_lo - 1, y_lo - 1, x_hi + 1, y_hi + 1)
+    knn_grid = surface.knn_on_grid(knn_pts, points, len(labels), bounds).select(
+        F.lit("knn").alias("model"), "x", "y", F.get(names, F.col("prediction")).alias("predicted_room"))
+    write_parquet(svm_grid.unionByName(knn_grid), f"{prep.work}/surface")
+    return spark.read.parquet(f"{prep.work}/surface")
