@@ -280,6 +280,9 @@ def knn_predictions(rows: DataFrame, train: DataFrame, encoder: feat.FeatureEnco
     pred = knn.predict(q, tr, encoder.numeric, {0: encoder.scales}, vocab, len(labels), k)
     names = F.array(*[F.lit(x) for x in labels])
     pred = pred.select("grp", *encoder.numeric, *feat.CATEGORICAL, F.get(names, F.col("prediction")).alias("prediction"))
+    # One prediction per distinct feature tuple. Adaptive execution sees the actual size of this
+    # side after its shuffle and turns the join into a broadcast when it is small, or splits a
+    # tuple shared by very many rows with its skew-join handling.
     return q.join(pred, ["grp", *encoder.numeric, *feat.CATEGORICAL]).drop("grp")
 
 
