@@ -108,8 +108,22 @@ class Prepared:
         return self.split.where(F.col("split") == "train")
 
 
+_PREPARED: dict = {}
+
+
 def prepare(spark: SparkSession, data_dir: str, use_price: bool = False, seed: int = DEFAULT_SEED) -> Prepared:
-    """Write the seeded split once (cutting the cleaning lineage) and fit the encoder on train."""
+    """Write the seeded split once (cutting the cleaning lineage) and fit the encoder on train.
+
+    The split is deterministic, so within one session the written split of a
+    data folder is reused by every model job that asks for the same options.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), use_price, seed)
+    if key not in _PREPARED:
+        _PREPARED[key] = _prepare(spark, data_dir, use_price, seed)
+    return _PREPARED[key]
+
+
+def _prepare(spark: SparkSession, data_dir: str, use_price: bool, seed: int) -> Prepared:
     work = new_work_dir(spark, "room_models")
     write_parquet(stratified_split_frame(spark, data_dir, seed, work), f"{work}/split")
     split = spark.read.parquet(f"{work}/split")
@@ -139,7 +153,8 @@ def run_tree_training(spark: SparkSession, data_dir: str, params: TreeParams = T
     prep = prepare(spark, data_dir, use_price)
     train = with_class_weights(prep.train, prep.train)
     model = fit_tree(train, prep.encoder, prep.labels, params)
-    paths = {k: f"{prep.work}/{k}" for k in ("model", "metrics", "report")}
+    out = new_work_dir(spark, "tree")
+    paths = {k: f"{out}/{k}" for k in ("model", "metrics", "report")}
     paths["split"] = f"{prep.work}/split"
     model.save(spark, paths["model"])
     scored = prep.split.withColumn("prediction", model.predict_column())
@@ -311,7 +326,8 @@ def run_svm_training(spark: SparkSession, data_dir: str, prep: "Prepared | None"
     train = with_class_weights(prep.train, prep.train)
     model = fit_kernel_svm(train, prep.labels, prep.encoder.numeric, scaled_columns(prep.encoder),
                            feat.CATEGORICAL, key_cols=feat.KEY_COLUMNS)
-    paths = {"model": f"{prep.work}/svm_model", "metrics": f"{prep.work}/svm_metrics"}
+    out = new_work_dir(spark, "svm")
+    paths = {"model": f"{out}/model", "metrics": f"{out}/metrics"}
     model.save(spark, paths["model"])
     spark.createDataFrame([(prep.encoder.to_json(),)], "encoder string").coalesce(1).write.mode("overwrite").parquet(
         f"{paths['model']}/encoder")
@@ -332,12 +348,13 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     from concurrent.futures import ThreadPoolExecutor
 
     prep = prepare(spark, data_dir)
-    out = f"{prep.work}/comparison"
+    run = new_work_dir(spark, "comparison")
+    out = f"{run}/comparison"
 
     def tree_job():
         train = with_class_weights(prep.train, prep.train)
         model = fit_tree(train, prep.encoder, prep.labels, TreeParams())
-        model.save(spark, f"{prep.work}/model")
+        model.save(spark, f"{run}/tree_model")
         scored = prep.split.withColumn("prediction", model.predict_column())
         return metrics.accuracy_row(scored, "decision_tree")
 
@@ -493,8 +510,9 @@ def tune_tree(spark: SparkSession, data_dir: str, grid: dict = TUNING_GRID, k: i
     from roomcast.operators.tree import copy_tree, fit_trees, grow_trees, prune, truncate, TreeModel
 
     prep = prepare(spark, data_dir)
-    write_parquet(_fold_frames(prep.train.drop("split"), k), f"{prep.work}/tuning_folds")
-    folded = spark.read.parquet(f"{prep.work}/tuning_folds")
+    run = new_work_dir(spark, "tuning")
+    write_parquet(_fold_frames(prep.train.drop("split"), k), f"{run}/folds")
+    folded = spark.read.parquet(f"{run}/folds")
     labels = prep.labels
     encoders = _fold_encoders(folded, k)
     weights = _fold_weights(folded, k)
@@ -535,12 +553,12 @@ def tune_tree(spark: SparkSession, data_dir: str, grid: dict = TUNING_GRID, k: i
         rows.append((d, leaf, float(a), float(arr.mean()), float(arr.std())))
     table = spark.createDataFrame(rows, "max_depth int, min_leaf int, ccp_alpha double, mean_score double, std_score double")
     table = table.withColumn("rank", F.rank().over(Window.orderBy(F.desc("mean_score"))).cast("int"))
-    write_parquet(table, f"{prep.work}/tuning")
-    best = spark.read.parquet(f"{prep.work}/tuning").orderBy("rank", "max_depth", "min_leaf", "ccp_alpha").first()
+    write_parquet(table, f"{run}/tuning")
+    best = spark.read.parquet(f"{run}/tuning").orderBy("rank", "max_depth", "min_leaf", "ccp_alpha").first()
     best_params = TreeParams(best["max_depth"], best["min_leaf"], best["ccp_alpha"])
     refit = fit_tree(with_class_weights(prep.train, prep.train), prep.encoder, labels, best_params)
-    refit.save(spark, f"{prep.work}/tuned_model")
-    return spark.read.parquet(f"{prep.work}/tuning")
+    refit.save(spark, f"{run}/tuned_model")
+    return spark.read.parquet(f"{run}/tuning")
 
 
 def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -588,17 +606,18 @@ def decision_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     from roomcast.operators.svm import fit_kernel_svm
 
     prep = prepare(spark, data_dir)
+    run = new_work_dir(spark, "decision_surface")
     vectors = prep.split.withColumn("features", prep.encoder.vector())
     comps, mean = principal_components(vectors.where(F.col("split") == "train"), 2)
     write_parquet(project(vectors, comps, mean).select("row_id", "manifest_id", "room", "split", "pc1", "pc2"),
-                  f"{prep.work}/plane")
-    plane = spark.read.parquet(f"{prep.work}/plane")
+                  f"{run}/plane")
+    plane = spark.read.parquet(f"{run}/plane")
     b = plane.agg(F.min("pc1"), F.max("pc1"), F.min("pc2"), F.max("pc2")).first()
     x_lo, x_hi, y_lo, y_hi = (float(v) for v in b)
     points = surface.grid(spark, x_lo, x_hi, y_lo, y_hi)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    write_parquet(points.repartition(n_parts), f"{prep.work}/grid")
-    points = spark.read.parquet(f"{prep.work}/grid")
+    write_parquet(points.repartition(n_parts), f"{run}/grid")
+    points = spark.read.parquet(f"{run}/grid")
     train = with_class_weights(plane.where(F.col("split") == "train"), plane.where(F.col("split") == "train"))
     labels = prep.labels
     names = F.array(*[F.lit(x) for x in labels])
@@ -614,5 +633,5 @@ def decision_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = (x_lo - 1, y_lo - 1, x_hi + 1, y_hi + 1)
     knn_grid = surface.knn_on_grid(knn_pts, points, len(labels), bounds).select(
         F.lit("knn").alias("model"), "x", "y", F.get(names, F.col("prediction")).alias("predicted_room"))
-    write_parquet(svm_grid.unionByName(knn_grid), f"{prep.work}/surface")
-    return spark.read.parquet(f"{prep.work}/surface")
+    write_parquet(svm_grid.unionByName(knn_grid), f"{run}/surface")
+    return spark.read.parquet(f"{run}/surface")
