@@ -118,7 +118,7 @@ def run_clean_bookings(spark: SparkSession, workbooks: DataFrame, sheet_rows: Da
     labelled = ops.labelled_rows(sheets.data_rows(workbooks, sheet_rows))
     write_parquet(labelled, paths["labelled"])
     stored = spark.read.parquet(paths["labelled"])
-    write_parquet(ops.by_source_rows(stored), paths["by_source"], partition_by=["source_file", "sheet_index"])
+    write_by_source(ops.by_source_rows(stored), paths["by_source"])
     write_parquet(ops.clean(stored), paths["clean"])
     write_parquet(ops.rejects(stored), paths["rejects"])
     export_csv(spark.read.parquet(paths["clean"]).select(*EXPORT_COLUMNS), paths["csv"])
@@ -126,6 +126,19 @@ def run_clean_bookings(spark: SparkSession, workbooks: DataFrame, sheet_rows: Da
     return paths
 
 
+def write_by_source(rows: DataFrame, path: str) -> None:
+    """One output folder per (source_file, sheet_index).
+
+    Rows are range-partitioned by sheet and row position first, so each task
+    holds a contiguous run of sheets and writes into few folders (instead of
+    every task writing a small file into every sheet's folder), while a very
+    large sheet is still split between tasks by row position.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = rows.repartitionByRange(n, "source_file", "sheet_index", "row_id")
+    write_parquet(ordered, path, partition_by=["source_file", "sheet_index"])
+
+
 def clean_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job and return the combined clean bookings table it wrote."""
     wb, rows = _inputs(spark, data_dir)
@@ -138,7 +151,7 @@ def clean_bookings_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     wb, rows = _inputs(spark, data_dir)
     out = new_work_dir(spark, "clean_bookings_by_source")
     parsed = ops.by_source_rows(ops.parse_rows(sheets.data_rows(wb, rows)))
-    write_parquet(parsed, out, partition_by=["source_file", "sheet_index"])
+    write_by_source(parsed, out)
     return spark.read.parquet(out).select(
         "row_id", "manifest_id", "source_file", F.col("sheet_index").cast("int").alias("sheet_index"),
         "department", "duration_hours", "start_time", "end_time", "event_period", "date", "room_text",
