@@ -67,7 +67,7 @@ def validate_rows(rows: DataFrame, keep: tuple = ()) -> DataFrame:
     return (
         rows.withColumn("errors", errors)
         .withColumn("valid", F.size("errors") == 0)
-        .withColumn("event_period", F.when(F.col("valid"), canonical_period(F.col("event_period"))))
+        .withColumn("event_period", canonical_period(F.col("event_period")))
         .select(*VALIDATION_COLUMNS, *keep)
     )
 

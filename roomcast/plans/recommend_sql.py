@@ -64,7 +64,7 @@ checked AS (
   FROM canon
 )
 SELECT request_key, len(errors) = 0 AS valid, errors, department, duration_hours,
-       CASE WHEN len(errors) = 0 THEN period_canon END AS event_period, seats, received_at
+       period_canon AS event_period, seats, received_at
 FROM checked
 """
 
