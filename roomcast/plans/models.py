@@ -336,9 +336,20 @@ def run_svm_training(spark: SparkSession, data_dir: str, prep: "Prepared | None"
     return paths
 
 
+_SVM_RUNS: dict = {}
+
+
+def trained_svm(spark: SparkSession, data_dir: str) -> dict:
+    """Paths of this session's kernel SVM for ``data_dir`` (fitted on the shared split on first use)."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    if key not in _SVM_RUNS:
+        _SVM_RUNS[key] = run_svm_training(spark, data_dir)
+    return _SVM_RUNS[key]
+
+
 def train_room_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate RBF-kernel SVM (Nystroem features, one-vs-rest, calibrated): metrics row."""
-    return spark.read.parquet(run_svm_training(spark, data_dir)["metrics"])
+    """Kernel SVM (exact-on-training feature map, one-vs-rest, calibrated): its metrics row."""
+    return spark.read.parquet(trained_svm(spark, data_dir)["metrics"])
 
 
 # ----------------------------------------------------------------- model comparison
@@ -359,7 +370,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         return metrics.accuracy_row(scored, "decision_tree")
 
     def svm_job():
-        return spark.read.parquet(run_svm_training(spark, data_dir, prep)["metrics"])
+        return spark.read.parquet(trained_svm(spark, data_dir)["metrics"])
 
     def knn_job():
         return metrics.accuracy_row(knn_predictions(prep.split, prep.train, prep.encoder, prep.labels), "knn")
