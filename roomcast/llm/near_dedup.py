@@ -18,10 +18,10 @@ from roomcast.llm.words import sequence_hashes, word_hashes
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 SKETCH_SIZE = 64
-# Of two documents at 80 % similarity, the sketches share 51 of 64 values on average, with a
-# standard deviation of about 3. Both limits below lie more than four deviations lower.
-SHARED_PART = 0.5625
-LEAST_ESTIMATE = 0.575
+# Of two documents at 80 % similarity, the sketches share at least 51 of 64 values on average, with a
+# standard deviation of about 3. Both limits below lie almost four deviations lower.
+SHARED_PART = 0.61
+LEAST_ESTIMATE = 0.61
 
 
 def shingle_set(text: str, width: int) -> np.ndarray:
