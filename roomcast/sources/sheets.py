@@ -115,15 +115,16 @@ def header_rows_of(workbooks: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(keys), [*SHEET_KEY, "row_idx"], "left_semi")
 
 
-def data_rows_of(workbooks: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of ``rows`` below the header row of some listing (whether or not the header is known)."""
-    skips = broadcast_if_small(workbooks.select(*SHEET_KEY, "skip_rows").distinct())
-    cond = (
-        (rows.source_file == skips.source_file)
-        & (rows.sheet_index == skips.sheet_index)
-        & (rows.row_idx > skips.skip_rows)
-    )
-    return rows.join(skips, cond, "left_semi")
+def listed_rows(workbooks: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows below a listing's header row, once per listing with its manifest_id, header known or not."""
+    listings = broadcast_if_small(workbooks.select(*SHEET_KEY, "skip_rows", "manifest_id"))
+    return rows.join(listings, SHEET_KEY).where("row_idx > skip_rows").select(*rows.columns, "manifest_id")
+
+
+def listings_with_header(workbooks: DataFrame, header_rows: DataFrame) -> DataFrame:
+    """manifest_id of every listing whose header row is among ``header_rows``."""
+    keys = header_rows.select(*SHEET_KEY, F.col("row_idx").alias("skip_rows"))
+    return workbooks.join(keys, [*SHEET_KEY, "skip_rows"], "left_semi").select("manifest_id")
 
 
 def cell_at(pos: str) -> F.Column:
