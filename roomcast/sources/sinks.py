@@ -30,6 +30,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def export_csv(df: DataFrame, path: str) -> None:
     """One CSV data set with a header line, UTF-8, dates as ``yyyy-MM-dd``.
 
+    Quotes are doubled, as spreadsheets expect, and backslashes mean nothing.
     Outer spaces of text values are kept (Spark trims them on write by default)
     and an empty text is written as ``""`` so it reads back as empty, not null.
     """
@@ -38,6 +39,7 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("dateFormat", CSV_DATE_FORMAT)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -50,6 +52,7 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
         .option("multiLine", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .schema(EXPORT_SCHEMA)
