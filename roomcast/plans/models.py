@@ -8,7 +8,6 @@ jobs that only read it (scoring, inspection).
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 import numpy as np
@@ -108,22 +107,8 @@ class Prepared:
         return self.split.where(F.col("split") == "train")
 
 
-_PREPARED: dict = {}
-
-
 def prepare(spark: SparkSession, data_dir: str, use_price: bool = False, seed: int = DEFAULT_SEED) -> Prepared:
-    """Write the seeded split once (cutting the cleaning lineage) and fit the encoder on train.
-
-    The split is deterministic, so within one session the written split of a
-    data folder is reused by every model job that asks for the same options.
-    """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), use_price, seed)
-    if key not in _PREPARED:
-        _PREPARED[key] = _prepare(spark, data_dir, use_price, seed)
-    return _PREPARED[key]
-
-
-def _prepare(spark: SparkSession, data_dir: str, use_price: bool, seed: int) -> Prepared:
+    """Write the seeded split of the tables as they are now (cutting the cleaning lineage) and fit the encoder on train."""
     work = new_work_dir(spark, "room_models")
     write_parquet(stratified_split_frame(spark, data_dir, seed, work), f"{work}/split")
     split = spark.read.parquet(f"{work}/split")
@@ -141,9 +126,6 @@ def with_class_weights(df: DataFrame, fit_rows: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- decision tree
 
-_TREE_RUNS: dict = {}
-
-
 def run_tree_training(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams(),
                       use_price: bool = False) -> dict:
     """Train, evaluate and save the pruned tree; write metrics and the test report.
@@ -163,29 +145,19 @@ def run_tree_training(spark: SparkSession, data_dir: str, params: TreeParams = T
     return paths
 
 
-def trained_tree(spark: SparkSession, data_dir: str) -> dict:
-    """Paths of this session's default tree for ``data_dir``, training it on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    if key not in _TREE_RUNS:
-        _TREE_RUNS[key] = run_tree_training(spark, data_dir)
-    return _TREE_RUNS[key]
-
-
 def train_room_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the production tree and return its metrics row."""
-    paths = run_tree_training(spark, data_dir)
-    _TREE_RUNS[(spark.sparkContext.applicationId, os.path.abspath(data_dir))] = paths
-    return spark.read.parquet(paths["metrics"])
+    return spark.read.parquet(run_tree_training(spark, data_dir)["metrics"])
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-room precision, recall, F1 and support of the tree on its test split."""
-    return spark.read.parquet(trained_tree(spark, data_dir)["report"])
+    return spark.read.parquet(run_tree_training(spark, data_dir)["report"])
 
 
 def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pruned tree as a pre-order node table in raw feature units."""
-    model = TreeModel.load(spark, trained_tree(spark, data_dir)["model"])
+    model = TreeModel.load(spark, run_tree_training(spark, data_dir)["model"])
     schema = T.StructType([
         T.StructField("node_id", T.IntegerType()),
         T.StructField("parent_id", T.IntegerType()),
@@ -201,7 +173,7 @@ def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ten most important features of the pruned tree (weighted entropy decrease)."""
-    model = TreeModel.load(spark, trained_tree(spark, data_dir)["model"])
+    model = TreeModel.load(spark, run_tree_training(spark, data_dir)["model"])
     ranked = sorted(((v, k) for k, v in model.importances().items() if v > 0), key=lambda x: (-x[0], x[1]))[:top]
     return spark.createDataFrame(
         [(i + 1, k, float(v)) for i, (v, k) in enumerate(ranked)], "rank int, feature string, importance double"
@@ -234,13 +206,13 @@ def proba_with_model(model: TreeModel, requests: DataFrame) -> DataFrame:
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted room for every valid request, from the saved tree."""
-    model = TreeModel.load(spark, trained_tree(spark, data_dir)["model"])
+    model = TreeModel.load(spark, run_tree_training(spark, data_dir)["model"])
     return score_with_model(model, scoring_input(spark, data_dir))
 
 
 def score_requests_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities (leaf class shares) for every valid request."""
-    model = TreeModel.load(spark, trained_tree(spark, data_dir)["model"])
+    model = TreeModel.load(spark, run_tree_training(spark, data_dir)["model"])
     return proba_with_model(model, scoring_input(spark, data_dir))
 
 
@@ -336,20 +308,9 @@ def run_svm_training(spark: SparkSession, data_dir: str, prep: "Prepared | None"
     return paths
 
 
-_SVM_RUNS: dict = {}
-
-
-def trained_svm(spark: SparkSession, data_dir: str) -> dict:
-    """Paths of this session's kernel SVM for ``data_dir`` (fitted on the shared split on first use)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    if key not in _SVM_RUNS:
-        _SVM_RUNS[key] = run_svm_training(spark, data_dir)
-    return _SVM_RUNS[key]
-
-
 def train_room_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel SVM (exact-on-training feature map, one-vs-rest, calibrated): its metrics row."""
-    return spark.read.parquet(trained_svm(spark, data_dir)["metrics"])
+    return spark.read.parquet(run_svm_training(spark, data_dir)["metrics"])
 
 
 # ----------------------------------------------------------------- model comparison
@@ -370,7 +331,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         return metrics.accuracy_row(scored, "decision_tree")
 
     def svm_job():
-        return spark.read.parquet(trained_svm(spark, data_dir)["metrics"])
+        return spark.read.parquet(run_svm_training(spark, data_dir, prep)["metrics"])
 
     def knn_job():
         return metrics.accuracy_row(knn_predictions(prep.split, prep.train, prep.encoder, prep.labels), "knn")
@@ -383,23 +344,14 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-_COMPARISONS: dict = {}
-
-
 def compare_room_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decision tree, kernel SVM and kNN compared by train and test accuracy on one split."""
-    table = compare_models(spark, data_dir)
-    _COMPARISONS[(spark.sparkContext.applicationId, os.path.abspath(data_dir))] = table
-    return table
+    return compare_models(spark, data_dir)
 
 
 def model_accuracy_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comparison in long form: one row per model and accuracy kind (reusing this session's comparison)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
-    wide = _COMPARISONS.get(key)
-    if wide is None:
-        wide = compare_room_models(spark, data_dir)
-    return wide.select("model", F.expr(
+    """The comparison in long form: one row per model and accuracy kind."""
+    return compare_room_models(spark, data_dir).select("model", F.expr(
         "stack(2, 'train_accuracy', train_accuracy, 'test_accuracy', test_accuracy) AS (metric, value)"))
 
 
