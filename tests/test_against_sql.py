@@ -5,7 +5,7 @@ Runs on the smallest scale and on the odd tables (nulls, repeated rows and keys)
 
 import pytest
 
-from conftest import data_dirs, duck, rows_of, sql_rows
+from table_helpers import data_dirs, duck, rows_of, sql_rows
 from roomcast.plans import cleaning, cleaning_sql, profiles, profiles_sql, recommend, recommend_sql
 
 CASES = [

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from conftest import data_dirs, duck
+from table_helpers import data_dirs, duck
 from roomcast.plans import profiles
 from roomcast.plans.cleaning_sql import CLEAN_BOOKINGS_SQL
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import ODD, SMALL
+from table_helpers import ODD, SMALL
 from roomcast.operators import recommend as ops
 from roomcast.plans import recommend
 from roomcast.sources import configs

@@ -2,7 +2,7 @@
 
 import pyarrow.parquet as pq
 
-from conftest import ODD, SMALL
+from table_helpers import ODD, SMALL
 from roomcast.plans import cleaning
 
 WS = "\t\n\x0b\x0c\r \x85\xa0                　"
