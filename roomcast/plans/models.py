@@ -2,8 +2,7 @@
 
 Each public function takes ``(spark, data_dir)``. Jobs that train write their
 split, model and tables under a fresh folder below the session's checkpoint
-folder; within one session the trained tree of a data folder is reused by the
-jobs that only read it (scoring, inspection).
+folder, and every job trains on the tables as they are when it runs.
 """
 
 from __future__ import annotations
