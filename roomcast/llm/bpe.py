@@ -57,6 +57,7 @@ class WordBPE:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")")
         self.characters = _byte_characters()
         self.cache: dict[str, tuple[bytes, int, str]] = {}
+        self.words: dict[str, list[int]] = {}
 
     def merged(self, symbols: list[str]) -> list[str]:
         """Merge neighbours in order of rank, the leftmost first among equals.
@@ -91,9 +92,15 @@ class WordBPE:
         text = text.lower() if "Σ" not in text else "".join(map(str.lower, text))
         ids = []
         for word in self.pattern.findall(text):
-            symbols = [self.characters[b] for b in word.encode()]
-            symbols[-1] += self.end
-            ids += [self.ids[s] for s in self.merged(symbols)]
+            # The same word comes with different capitals and punctuation around it.
+            known = self.words.get(word)
+            if known is None:
+                if len(self.words) >= CACHED_WORDS:
+                    self.words.clear()
+                symbols = [self.characters[b] for b in word.encode()]
+                symbols[-1] += self.end
+                known = self.words[word] = [self.ids[s] for s in self.merged(symbols)]
+            ids += known
         return ids
 
     def _encode_part(self, text: str) -> tuple[bytes, int, str]:
