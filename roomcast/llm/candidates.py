@@ -1,10 +1,10 @@
 """From buckets of possibly similar items to the components of those that are.
 
 Pairing all items of a bucket grows with the square of its size. Instead every
-item is first compared with the smallest item of its bucket. What these
-comparisons connect needs no further comparison; only pairs that still lie in
-different components are tried afterwards, so no link between components is
-missed.
+item is first compared with one central item of its bucket. What these
+comparisons connect needs no further comparison. Items that still share a
+bucket with another component are then paired by the rarest elements of their
+sets, which similar sets must share, so no link between components is missed.
 """
 
 from __future__ import annotations
@@ -19,45 +19,92 @@ from roomcast.llm.tables import stored
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
-    """Memberships (bucket, id) in buckets of at least two items, with the bucket's smallest item as ``first``."""
-    ends = buckets.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    return buckets.join(ends.where("first <> last").select("bucket", "first"), "bucket").distinct()
+    """Memberships (bucket, id) in buckets of at least two items, with the bucket's ``hub``.
 
+    The hub is the item that meets most others over all of its buckets. In a
+    group of altered copies that is the text they derive from, to which they
+    are closer than to each other.
+    """
+    sizes = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
+    shared = buckets.join(sizes.where("low <> high").select("bucket", "n"), "bucket").distinct()
+    shared = stored(shared, "buckets")
+    met = shared.groupBy("id").agg(F.sum("n").alias("met"))
+    hubs = shared.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", "id"))["id"].alias("hub"))
+    return shared.join(hubs, "bucket").select("bucket", "id", "hub")
 
-def _across_components(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs of one bucket whose items lie in different components.
 
-    The most frequent component of a bucket is not paired with itself: only
-    items outside it are paired with the bucket's other items.
-    """
+def _contended(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The ids that share a bucket with an item of another component, with their component as label."""
     placed = members.join(labels, members.id == labels.node, "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("label"))
-    sizes = placed.groupBy("bucket", "label").count()
-    main = sizes.groupBy("bucket").agg(
+    mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
+    return placed.join(mixed.select("bucket"), "bucket", "left_semi").select("id", "label").distinct()
+
+
+def _rarest_elements(elements: DataFrame, threshold: float) -> DataFrame:
+    """The elements by which each set must meet any similar one, as (element, id, size, place).
+
+    With all sets in one common order, rare elements first, two sets of
+    similarity ``threshold`` already share one of their first elements.
+    ``place`` is an element's position in its set, from 1.
+    """
+    counts = elements.groupBy("element").count().where("count > 1")
+    sizes = elements.groupBy("id").agg(F.count("*").alias("size"))
+    shared = elements.join(counts, "element").groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("count", "element"))).alias("shared"))
+    # Elements that no other set has come before all shared ones.
+    alone = F.col("size") - F.size("shared")
+    first = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1
+    sets = shared.join(sizes, "id").withColumn("alone", alone).withColumn("left", (first - alone).cast("int"))
+    entries = sets.where("left > 0").select(
+        "id", "size", "alone", F.posexplode(F.expr("slice(shared, 1, left)")).alias("i", "entry"))
+    return entries.select(F.col("entry.element").alias("element"), "id", "size", (F.col("alone") + F.col("i") + 1).alias("place"))
+
+
+def _across_components(entries: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
+    """Pairs from different components that share an element early enough to be similar.
+
+    The most frequent component of an element is not paired with itself: only
+    items outside it are paired with the element's other items. What follows a
+    shared element in both sets bounds their overlap; pairs below the threshold
+    are dropped as they are formed.
+    """
+    entries = stored(entries.join(placed, "id"), "elements")
+    sizes = entries.groupBy("element", "label").count()
+    main = sizes.groupBy("element").agg(
         F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*").alias("n_labels"))
-    placed = placed.join(main.where("n_labels > 1").select("bucket", "main"), "bucket")
-    outside = placed.where("label <> main").select("bucket", F.col("id").alias("x"), F.col("label").alias("x_label"))
-    return (outside.join(placed, "bucket")
+    entries = entries.join(main.where("n_labels > 1").select("element", "main"), "element")
+    outside = entries.where("label <> main").select(
+        "element", F.col("id").alias("x"), F.col("label").alias("x_label"), F.col("size").alias("x_size"),
+        F.col("place").alias("x_place"))
+    overlap = F.least(F.col("size") - F.col("place"), F.col("x_size") - F.col("x_place")) + 1
+    return (outside.join(entries, "element")
             .where("label <> x_label and (label = main or x < id)")
+            .where(overlap * (1 + threshold) >= threshold * (F.col("size") + F.col("x_size")) - 1e-6)
             .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
 
 
 def similar_components(
     members: DataFrame,
     contents: Callable[[DataFrame], DataFrame],
+    elements: Callable[[DataFrame], DataFrame],
     similar: Callable[[Column, Column], Column],
+    threshold: float,
     plausible: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
 ) -> DataFrame:
     """Components of the items that are truly similar, as (node, component).
 
     ``members`` comes from ``shared_buckets``. ``contents`` takes the ids that
     share a bucket (column id) and returns their contents (id, content), which
-    are fetched once; ``similar`` decides on two contents. ``plausible`` may
+    are fetched once; ``elements`` turns contents into the distinct elements of
+    their sets (id, element), whose Jaccard similarity counts; ``similar``
+    decides on two contents whether it reaches ``threshold``. ``plausible`` may
     drop pairs (a, b) before their contents are fetched. Items without a link
     do not appear.
     """
     members = stored(members, "buckets")
-    tried = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    tried = members.where("id <> hub").select(
+        F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct()
     tried = stored(tried, "pairs")
     items = stored(contents(members.select("id").distinct()), "contents")
 
@@ -69,8 +116,10 @@ def similar_components(
 
     links = confirmed(tried)
     labels = stored(connected_components(links), "labels")
-    rest = _across_components(members.select("bucket", "id"), labels).join(tried, ["a", "b"], "left_anti")
-    rest = stored(rest, "pairs")
+    placed = stored(_contended(members, labels), "contended")
+    sets = stored(elements(items.join(placed, "id", "left_semi")), "elements")
+    rest = _across_components(_rarest_elements(sets, threshold), placed, threshold)
+    rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
     if rest.isEmpty():
         return labels
     return stored(connected_components(links.union(confirmed(rest))), "labels")

@@ -55,6 +55,14 @@ def _features(width: int):
     return features
 
 
+def _elements(width: int):
+    @F.pandas_udf("array<long>")
+    def elements(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_set(t, width).view(np.int64) for t in texts], dtype=object)
+
+    return elements
+
+
 def _similar(width: int, min_percent: int):
     @F.pandas_udf("boolean")
     def similar(x: pd.Series, y: pd.Series) -> pd.Series:
@@ -124,8 +132,12 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, min_perce
         return docs.select(F.col("doc_id").alias("id"), F.col("text").alias("content")).where(
             "content is not null").join(ids, "id", "left_semi").distinct()
 
+    def elements(items: DataFrame) -> DataFrame:
+        return items.select("id", F.explode(_elements(width)("content")).alias("element"))
+
     labels = similar_components(
-        shared_buckets(_rarest_values(sketches)), contents, _similar(width, min_percent), _plausible(sketches))
+        shared_buckets(_rarest_values(sketches)), contents, elements, _similar(width, min_percent),
+        min_percent / 100, _plausible(sketches))
     groups = sets.join(labels, sets.id == labels.node, "left").select(
         "set_id", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
