@@ -122,4 +122,5 @@ def similar_components(
     rest = stored(rest.join(tried, ["a", "b"], "left_anti"), "pairs")
     if rest.isEmpty():
         return labels
-    return stored(connected_components(links.union(confirmed(rest))), "labels")
+    known = labels.select(F.col("component").alias("a"), F.col("node").alias("b"))
+    return stored(connected_components(known.where("a <> b").union(confirmed(rest))), "labels")
