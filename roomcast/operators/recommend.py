@@ -18,8 +18,6 @@ from roomcast.functions.requests import canonical_period, fit_score, request_id,
 from roomcast.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 TOP_K = 3
-# Largest seat table (sum of capacity ranges) that is built by expanding ranges.
-SEAT_TABLE_LIMIT = 5_000_000
 
 VALIDATION_COLUMNS = [
     "request_key", "valid", "errors", "department", "duration_hours", "event_period", "seats", "received_at",
@@ -76,26 +74,16 @@ def valid_requests(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("valid")).select("request_key", "seats")
 
 
-def seat_fits(catalog: DataFrame, requests_seats: DataFrame | None = None) -> DataFrame:
+def seat_fits(catalog: DataFrame) -> DataFrame:
     """Every (seats, catalog room) pair where the room fits that head count, with the unrounded score.
 
-    Normally built by expanding each room's capacity range. When the ranges are
-    too wide to expand (``SEAT_TABLE_LIMIT``), the head counts that actually
-    occur (``requests_seats``) are joined against the broadcast catalog instead.
+    Each room's capacity range is expanded, so the size follows from the
+    catalog alone and never from the number of requests.
     """
     rooms = catalog.select("catalog_pos", "room_name", "capacity_min", "capacity_max")
     lo = F.greatest(F.col("capacity_min"), F.lit(1))
     usable = rooms.where(F.col("capacity_min") <= F.col("capacity_max")).where(F.col("capacity_max") >= 1)
-    width = usable.agg(F.sum((F.col("capacity_max") - lo + 1).cast("long"))).first()[0] or 0
-    if width <= SEAT_TABLE_LIMIT or requests_seats is None:
-        expanded = usable.select("*", F.explode(F.sequence(lo, F.col("capacity_max"))).alias("seats"))
-    else:
-        n_rooms = rooms.count()
-        seats = requests_seats.select("seats").distinct()
-        expanded = seats.join(
-            broadcast_if_small(rooms, known_rows=n_rooms),
-            F.col("seats").between(F.col("capacity_min"), F.col("capacity_max")),
-        )
+    expanded = usable.select("*", F.explode(F.sequence(lo, F.col("capacity_max"))).alias("seats"))
     scored = expanded.withColumn(
         "fit_score", fit_score(F.col("seats"), F.col("capacity_min"), F.col("capacity_max"))
     )
@@ -179,19 +167,21 @@ def candidate_counts(valid: DataFrame, fits: DataFrame) -> DataFrame:
 
 
 def capacity_gaps(catalog: DataFrame) -> DataFrame:
-    """Maximal runs of head counts (1 .. largest capacity_max) that no room fits."""
-    top = catalog.agg(F.max("capacity_max").alias("top"))
-    fits = seat_fits(catalog).select("seats").distinct()
-    counts = top.select(F.explode(F.sequence(F.lit(1), F.greatest(F.col("top"), F.lit(0)))).alias("s")).where(
-        F.col("s") >= 1
-    )
-    uncovered = counts.join(fits, counts.s == fits.seats, "left_anti")
-    # Consecutive uncovered counts share s - row_number; the table is bounded by the catalog's largest room.
-    w = Window.orderBy("s")
-    runs = uncovered.withColumn("grp", F.col("s") - F.row_number().over(w))
-    return runs.groupBy("grp").agg(
-        F.min("s").cast("int").alias("seats_from"), F.max("s").cast("int").alias("seats_to")
-    ).drop("grp")
+    """Maximal runs of head counts (1 .. largest capacity_max) that no room fits.
+
+    The gaps lie between the rooms' ranges in order of their lower ends. A room
+    whose minimum is 0 or less scores 0 at the top of its range, which is
+    therefore not covered.
+    """
+    low, high = F.col("capacity_min"), F.col("capacity_max")
+    ranges = catalog.select(F.greatest(low, F.lit(1)).alias("lo"), F.least(high, high + low - 1).alias("hi"), low.alias("min"))
+    ranges = ranges.where("min is not null and lo <= hi").select("lo", "hi")
+    end = catalog.agg((F.max("capacity_max") + 1).alias("lo")).where("lo is not null").select("lo", F.col("lo").alias("hi"))
+    # One row per room: the window is as small as the catalog.
+    before = Window.orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.coalesce(F.max("hi").over(before), F.lit(0))
+    return ranges.union(end).select((covered + 1).cast("int").alias("seats_from"), (F.col("lo") - 1).cast("int").alias("seats_to")).where(
+        "seats_from <= seats_to")
 
 
 def recommend_counts(valid: DataFrame, fits: DataFrame, ranked: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roomcast.functions.text import utrim
 from roomcast.operators.joins import broadcast_if_small
-from roomcast.sources.tables import spread
+
 
 # Header texts of the fields the cleaning job reads.
 DEPARTMENT_HEADER = "หน่วยงานที่ขอใช้"
@@ -90,7 +90,7 @@ def data_rows(workbooks: DataFrame, sheet_rows: DataFrame, header_rows: DataFram
     stats = listing_stats(workbooks)
     heads = listing_headers(workbooks, sheet_rows if header_rows is None else header_rows, stats)
     dim = broadcast_if_small(heads, known_rows=stats[0])
-    rows = spread(sheet_rows.select("row_id", *SHEET_KEY, "row_idx", "cells")).alias("r")
+    rows = sheet_rows.select("row_id", *SHEET_KEY, "row_idx", "cells").alias("r")
     d = dim.alias("d")
     r_, d_ = (lambda c: F.col(f"r.{c}")), (lambda c: F.col(f"d.{c}"))
     return rows.join(

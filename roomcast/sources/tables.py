@@ -65,7 +65,7 @@ def workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sheet_rows")
+    return spread(read_table(spark, data_dir, "sheet_rows"))
 
 
 def booking_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +77,13 @@ def room_configs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+    """Spread a plain table scan that arrives in fewer partitions than the cluster has cores.
 
     A large table arrives in many splits and is returned unchanged (no
     shuffle). A small file with a single row group would otherwise put all
     following narrow work in one task, so it is dealt round-robin over
-    ``defaultParallelism`` partitions.
+    ``defaultParallelism`` partitions. Only for scans: counting the partitions
+    of a plan with a shuffle would run it.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
