@@ -143,3 +143,25 @@ def test_license_labels(spark):
     quality.quality_verdicts, licenses.scan_licenses])
 def test_empty_tables(empty, operator):
     assert operator(empty).collect() == []
+
+
+def test_altered_copies_of_one_text_are_grouped_as_by_comparing_all_pairs(spark):
+    rng = random.Random(3)
+    original = [f"word{rng.randrange(10_000)}" for _ in range(120)]
+    texts = []
+    for _ in range(150):
+        words = list(original)
+        for place in rng.sample(range(len(words)), rng.randrange(9)):
+            words[place] = f"other{rng.randrange(40)}"
+        texts.append(" ".join(words))
+    sets = [set(zip(*[t.split()[i:] for i in range(5)])) for t in texts]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(docs).collect()}
+    assert found == dict(enumerate(group))
+    assert len(set(group)) > 1
