@@ -10,6 +10,8 @@ sets, which similar sets must share, so no link between components is missed.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,22 @@ from pyspark.sql import functions as F
 from roomcast.llm.components import connected_components
 from roomcast.llm.tables import stored
 
+BITMAP_WORDS = 8
+
+
+def _bitmap() -> Column:
+    """Aggregate the hashes in column ``element`` into a bitmap in which each flips one bit.
+
+    Two sets differ in at least as many elements as their bitmaps differ in bits.
+    """
+    word = f"pmod(shiftright(element, 6), {BITMAP_WORDS})"
+    bit = "shiftleft(1L, cast(element & 63 as int))"
+    return F.array(*[F.expr(f"bit_xor(if({word} = {i}, {bit}, 0L))") for i in range(BITMAP_WORDS)])
+
+
+def _differing_bits(x: Column, y: Column) -> Column:
+    return reduce(add, [F.bit_count(x[i].bitwiseXOR(y[i])) for i in range(BITMAP_WORDS)])
+
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
     """Memberships (bucket, id) in buckets of at least two items, with the bucket's ``hub``.
@@ -42,14 +60,14 @@ def _contended(members: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _rarest_elements(elements: DataFrame, threshold: float) -> DataFrame:
-    """The elements by which each set must meet any similar one, as (element, id, size, place).
+    """The elements by which each set must meet any similar one, as (element, id, size, bitmap, place).
 
     With all sets in one common order, rare elements first, two sets of
     similarity ``threshold`` already share one of their first elements.
     ``place`` is an element's position in its set, from 1.
     """
     counts = elements.groupBy("element").count().where("count > 1")
-    sizes = elements.groupBy("id").agg(F.count("*").alias("size"))
+    sizes = elements.groupBy("id").agg(F.count("*").alias("size"), _bitmap().alias("bitmap"))
     shared = elements.join(counts, "element").groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct("count", "element"))).alias("shared"))
     # Elements that no other set has come before all shared ones.
@@ -57,8 +75,9 @@ def _rarest_elements(elements: DataFrame, threshold: float) -> DataFrame:
     first = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9) + 1
     sets = shared.join(sizes, "id").withColumn("alone", alone).withColumn("left", (first - alone).cast("int"))
     entries = sets.where("left > 0").select(
-        "id", "size", "alone", F.posexplode(F.expr("slice(shared, 1, left)")).alias("i", "entry"))
-    return entries.select(F.col("entry.element").alias("element"), "id", "size", (F.col("alone") + F.col("i") + 1).alias("place"))
+        "id", "size", "bitmap", "alone", F.posexplode(F.expr("slice(shared, 1, left)")).alias("i", "entry"))
+    return entries.select(F.col("entry.element").alias("element"), "id", "size", "bitmap",
+                          (F.col("alone") + F.col("i") + 1).alias("place"))
 
 
 def _across_components(entries: DataFrame, placed: DataFrame, threshold: float) -> DataFrame:
@@ -66,8 +85,9 @@ def _across_components(entries: DataFrame, placed: DataFrame, threshold: float)
 
     The most frequent component of an element is not paired with itself: only
     items outside it are paired with the element's other items. What follows a
-    shared element in both sets bounds their overlap; pairs below the threshold
-    are dropped as they are formed.
+    shared element in both sets bounds their overlap, and so do the bitmaps of
+    the whole sets; pairs that can't reach the threshold are dropped as they are
+    formed.
     """
     entries = stored(entries.join(placed, "id"), "elements")
     sizes = entries.groupBy("element", "label").count()
@@ -76,11 +96,14 @@ def _across_components(entries: DataFrame, placed: DataFrame, threshold: float)
     entries = entries.join(main.where("n_labels > 1").select("element", "main"), "element")
     outside = entries.where("label <> main").select(
         "element", F.col("id").alias("x"), F.col("label").alias("x_label"), F.col("size").alias("x_size"),
-        F.col("place").alias("x_place"))
+        F.col("place").alias("x_place"), F.col("bitmap").alias("x_bitmap"))
     overlap = F.least(F.col("size") - F.col("place"), F.col("x_size") - F.col("x_place")) + 1
+    sizes_sum = F.col("size") + F.col("x_size")
+    differing = _differing_bits(F.col("bitmap"), F.col("x_bitmap"))
     return (outside.join(entries, "element")
             .where("label <> x_label and (label = main or x < id)")
-            .where(overlap * (1 + threshold) >= threshold * (F.col("size") + F.col("x_size")) - 1e-6)
+            .where(overlap * (1 + threshold) >= threshold * sizes_sum - 1e-6)
+            .where(differing * (1 + threshold) <= (1 - threshold) * sizes_sum + 1e-6)
             .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
 
 
