@@ -10,15 +10,19 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roomcast.llm.tables import documents
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 CACHED_WORDS = 400_000
+# Results leave a task in batches of this many documents, so that few of them are in memory together.
+ROWS_AT_ONCE = 500
+CODED = {"ids": pa.binary(), "n_tokens": pa.int64(), "decoded": pa.string()}
 # Spaces and line ends separate words in any case; all else is left to the vocabulary's own pattern.
 PLAIN_SPACE = re.compile("[ \n]+")
 
@@ -131,11 +135,15 @@ class WordBPE:
 
 
 def _coded(folder: str | None):
-    @F.pandas_udf("ids binary, n_tokens long, decoded string")
-    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = WordBPE(tokenizer_file(folder))
-        for texts in batches:
-            yield pd.DataFrame([bpe.encode(t or "") for t in texts], columns=["ids", "n_tokens", "decoded"])
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                found = [bpe.encode(t or "") for t in rows.column("text").to_pylist()]
+                fields = [pa.array([f[i] for f in found], kind) for i, kind in enumerate(CODED.values())]
+                struct = pa.StructArray.from_arrays(fields, list(CODED))
+                yield pa.RecordBatch.from_arrays([*rows.columns, struct], [*rows.schema.names, "coded"])
 
     return coded
 
@@ -144,10 +152,15 @@ def encoded(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` with its text encoded and decoded again, in a struct column ``coded``.
 
     coded holds ids (little-endian unsigned 32-bit integers), n_tokens and
-    decoded. Null and empty texts have no tokens. Nothing is shuffled. The
-    vocabulary file must be readable at the same path on every executor.
+    decoded. Null and empty texts have no tokens. A column of ``docs`` that is
+    named coded already is replaced. Nothing is shuffled. The vocabulary file
+    must be readable at the same path on every executor.
     """
-    return docs.withColumn("coded", _coded(tokenizer_dir)("text"))
+    docs = docs.drop("coded")
+    coded = T.StructType([
+        T.StructField("ids", T.BinaryType()), T.StructField("n_tokens", T.LongType()),
+        T.StructField("decoded", T.StringType())])
+    return docs.mapInArrow(_coded(tokenizer_dir), T.StructType([*docs.schema.fields, T.StructField("coded", coded)]))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,3 +94,18 @@ def test_main_text():
 def test_best_run():
     assert html_text.best_run([-1, 2, -1, 3, -5, 4]) == (1, 4)
     assert html_text.best_run([-1, -2]) == html_text.best_run([]) == (0, 0)
+
+
+def test_encoded_rows_keep_their_columns(spark, library):
+    texts = [None, "", " \n", "Plain words, twice. Plain words!", "Σας ÀÉ́ ไทย", "long " * 20_000]
+    rows = [(i, t, "old", i % 2) for i, t in enumerate(texts * 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, coded string, ids int").coalesce(1)
+    found = bpe.encoded(docs).drop("text").orderBy("doc_id").collect()
+    assert [(r.doc_id, r.ids) for r in found] == [(r[0], r[3]) for r in rows]
+    expected = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for row in found:
+        ids = expected[row.doc_id % len(texts)]
+        assert row.coded.n_tokens == len(ids)
+        assert row.coded.ids == b"".join(i.to_bytes(4, "little") for i in ids)
+        assert row.coded.decoded == library.decode(ids, skip_special_tokens=False)
+    assert bpe.encoded(docs.where("false")).collect() == []
