@@ -18,6 +18,8 @@ from roomcast.llm.words import sequence_hashes, word_hashes
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 SKETCH_SIZE = 64
+# Flipped in sketch values, so that they sort as signed numbers in the order of the unsigned hashes.
+SIGN_BIT = np.uint64(1 << 63)
 # Of two documents at 80 % similarity, the sketches share at least 51 of 64 values on average, with a
 # standard deviation of about 3. Both limits below lie almost four deviations lower.
 SHARED_PART = 0.61
@@ -49,7 +51,7 @@ def _features(width: int):
             yield pd.DataFrame({
                 "n_shingles": [len(s) for s in sets],
                 "set_id": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                "sketch": [s[:SKETCH_SIZE].view(np.int64) for s in sets],
+                "sketch": [(s[:SKETCH_SIZE] ^ SIGN_BIT).view(np.int64) for s in sets],
             })
 
     return features

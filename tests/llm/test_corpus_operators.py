@@ -165,3 +165,14 @@ def test_altered_copies_of_one_text_are_grouped_as_by_comparing_all_pairs(spark)
     found = {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(docs).collect()}
     assert found == dict(enumerate(group))
     assert len(set(group)) > 1
+
+
+def test_texts_and_their_first_four_fifths_are_near_duplicates(spark):
+    rng = random.Random(11)
+    texts = []
+    for length in [83, 84, 85, 86, 87] * 16:
+        words = [f"word{rng.randrange(100_000)}" for _ in range(103)]
+        texts += [" ".join(words), " ".join(words[:length])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicate_groups(docs, width=4).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
