@@ -29,25 +29,35 @@ ENDS_BEFORE = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr
 CONTAINERS = frozenset(("ul", "ol", "dl", "table", "div", "section", "article", "main", "body"))
 ARTICLE = frozenset(("article", "main"))
 ASIDE = frozenset("nav aside footer form button dialog menu head".split())
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
+# Whole names only: "content-sidebar-wrap" or "has-sidebar" name what stands around or beside a sidebar.
 ROLES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|"
-    r"nav\w*|newsletter|notices?|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|"
-    r"widgets?|complementary|contentinfo|navigation|search|alert)(?:$|[\s_-])", re.IGNORECASE)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-HIDDEN = re.compile(r"""\bhidden\b(?!\s*=\s*["']?until)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+    r"(?:(?:site|page|global|top|bottom|left|right|primary|secondary|main|mobile|post|entry|article|cookie|blog|user)[_-]+)?"
+    r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|"
+    r"nav|navbar|navigation|newsletter|notices?|popup|promo|promotions?|related|replies|share|sharing|sidebar|social|"
+    r"sponsor|sponsored|sponsors|subscribe|toolbar|widgets?|complementary|contentinfo|search|alert)"
+    r"(?:[_-]+(?:area|banner|bar|block|box|buttons?|container|form|icons|items?|links|list|menu|notice|posts|articles|"
+    r"section|signup|slot|unit|widget|\d+))?", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+NOT_DISPLAYED = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.IGNORECASE)
 DEFAULT_WEIGHTS = {"word": 1.0, "link word": -1.0}
 UNSEEN_TAG = -2.0
 
 
 @dataclass
 class Block:
-    """A stretch of text without a block boundary; path holds the enclosing elements' numbers."""
+    """A stretch of text without a block boundary; path holds the enclosing elements' numbers.
+
+    aside tells whether any enclosing element is an aside, aside_in_article
+    whether one inside the innermost article is.
+    """
 
     text: str
     kinds: list[str]
     path: tuple[int, ...]
     in_article: bool
     aside: bool
+    aside_in_article: bool
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -55,8 +65,30 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body", *ARTICLE) or not attributes:
         return False
-    names = " ".join("".join(m) for m in NAMED.findall(attributes))
-    return bool(ROLES.search(names)) or bool(HIDDEN.search(attributes))
+    values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
+    if "hidden" in values and values["hidden"].lower() != "until-found":
+        return True
+    if values.get("aria-hidden", "").lower() == "true" or NOT_DISPLAYED.search(values.get("style", "")):
+        return True
+    if tag in HEADINGS:
+        return False
+    # The id of an inline element is a place to link to, often within a heading.
+    named = ("class", "role") if tag in INLINE else ("class", "role", "id")
+    return any(ROLES.fullmatch(name) for key in named for name in values.get(key, "").split())
+
+
+def _with_wrapped_article(blocks: list[Block]) -> list[Block]:
+    """Unmark the article if all of it stands in an aside and it is longer than the rest of the page's text.
+
+    What the article contains is then judged by the elements inside it alone.
+    """
+    if any(b.in_article and not b.aside for b in blocks):
+        return blocks
+    wrapped = [b for b in blocks if b.in_article and not b.aside_in_article]
+    if sum(len(b.text) for b in wrapped) > sum(len(b.text) for b in blocks if not b.aside):
+        for block in wrapped:
+            block.aside = False
+    return blocks
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -67,7 +99,7 @@ def page_blocks(page: str) -> list[Block]:
     element around them.
     """
     blocks, parts, tags = [], [], []
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+    stack: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
     number, at, links = 0, 0, 0
 
     def finish() -> None:
@@ -75,7 +107,7 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join([p for p, _ in parts])).split())
         if text:
             words = [("link word" if linked else "word") for p, linked in parts for _ in p.split()]
-            blocks.append(Block(text, tags + words, tuple(s[1] for s in stack), stack[-1][2], stack[-1][3]))
+            blocks.append(Block(text, tags + words, tuple(s[1] for s in stack), *stack[-1][2:]))
             tags = []
         parts = []
 
@@ -113,11 +145,13 @@ def page_blocks(page: str) -> list[Block]:
         if tag not in VOID:
             number += 1
             in_article = stack[-1][2] or tag in ARTICLE
-            stack.append((tag, number, in_article, stack[-1][3] or _is_aside(tag, match.group(4), stack[-1][2])))
+            aside = _is_aside(tag, match.group(4), stack[-1][2])
+            within = tag not in ARTICLE and (stack[-1][4] or aside)
+            stack.append((tag, number, in_article, stack[-1][3] or aside, within))
             links += tag == "a"
     parts.append((page[at:], links > 0))
     finish()
-    return blocks
+    return _with_wrapped_article(blocks)
 
 
 def learned_weights(pages: list[str]) -> dict[str, float]:
