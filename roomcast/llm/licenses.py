@@ -2,73 +2,76 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomcast.llm.tables import documents, stored
 
-# Licenses: label, a word that every notice of it contains, names as regular
+# Licenses: label, words that every notice of it contains, names as regular
 # expressions over lower-case words, and the versions that exist.
 LICENSES = [
-    ("afl", "academic", "academic free", "1 1|1 2|2 0|2 1|3 0"),
-    ("agpl", "affero", "(gnu )?affero general public", "1 0|3 0|3"),
+    ("afl", "academic free", "academic free", "1 1|1 2|2 0|2 1|3 0"),
+    ("agpl", "affero general public", "(gnu )?affero general public", "1 0|3 0|3"),
     ("agpl", "agpl", "(gnu )?agpl", "1 0|3 0|3"),
     ("apache", "apache", "apache( software)?", "1 0|1 1|2 0|2"),
-    ("apsl", "apple", "apple public source", "1 0|1 1|1 2|2 0"),
+    ("apsl", "apple public source", "apple public source", "1 0|1 1|1 2|2 0"),
     ("artistic", "artistic", "(perl )?artistic", "1 0|2 0"),
-    ("blueoak", "oak", "blue oak model", "1 0 0"),
+    ("blueoak", "blue oak model", "blue oak model", "1 0 0"),
     ("bsd", "bsd", "(original |modified |new |revised |simplified )?bsd", "0 clause|1 clause|2 clause|3 clause|4 clause"),
-    ("bsl", "boost", "boost software", "1 0"),
-    ("busl", "business", "business source", "1 0|1 1"),
+    ("bsl", "boost software", "boost software", "1 0"),
+    ("busl", "business source", "business source", "1 0|1 1"),
     ("cc0", "cc0", "cc0", "1 0"),
-    ("cc-by", "cc", "cc by", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by", "commons", "creative commons attribution", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc", "cc", "cc by nc", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc", "commons", "creative commons attribution non ?commercial", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc-nd", "cc", "cc by nc nd", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc-nd", "commons", "creative commons attribution non ?commercial no ?deriv(ative)?s", "2 0|2 5|3 0|4 0"),
-    ("cc-by-nc-sa", "cc", "cc by nc sa", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nc-sa", "commons", "creative commons attribution non ?commercial share ?alike", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nd", "cc", "cc by nd", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-nd", "commons", "creative commons attribution no ?deriv(ative)?s", "2 0|2 5|3 0|4 0"),
-    ("cc-by-sa", "cc", "cc by sa", "1 0|2 0|2 5|3 0|4 0"),
-    ("cc-by-sa", "commons", "creative commons attribution share ?alike", "1 0|2 0|2 5|3 0|4 0"),
-    ("cddl", "distribution", "common development and distribution", "1 0|1 1"),
+    ("cc-by", "cc by", "cc by", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by", "creative commons attribution", "creative commons attribution", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc", "cc by", "cc by nc", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc", "creative commons attribution", "creative commons attribution non ?commercial", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc-nd", "cc by", "cc by nc nd", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc-nd", "creative commons attribution", "creative commons attribution non ?commercial no ?deriv(ative)?s", "2 0|2 5|3 0|4 0"),
+    ("cc-by-nc-sa", "cc by", "cc by nc sa", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nc-sa", "creative commons attribution", "creative commons attribution non ?commercial share ?alike", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nd", "cc by", "cc by nd", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-nd", "creative commons attribution", "creative commons attribution no ?deriv(ative)?s", "2 0|2 5|3 0|4 0"),
+    ("cc-by-sa", "cc by", "cc by sa", "1 0|2 0|2 5|3 0|4 0"),
+    ("cc-by-sa", "creative commons attribution", "creative commons attribution share ?alike", "1 0|2 0|2 5|3 0|4 0"),
+    ("cddl", "development and distribution", "common development and distribution", "1 0|1 1"),
     ("cecill", "cecill", "cecill", "1 0|1 1|2 0|2 1"),
-    ("cpl", "common", "common public", "1 0"),
-    ("ecl", "educational", "educational community", "1 0|2 0"),
+    ("cpl", "common public", "common public", "1 0"),
+    ("ecl", "educational community", "educational community", "1 0|2 0"),
     ("elastic", "elastic", "elastic", "1 0|2 0"),
-    ("epl", "eclipse", "eclipse public", "1 0|2 0"),
-    ("eupl", "european", "european union public", "1 0|1 1|1 2"),
-    ("gfdl", "documentation", "(gnu )?free documentation", "1 1|1 2|1 3"),
-    ("gpl", "general", "(gnu )?general public", "1 0|2 0|3 0|1|2|3"),
+    ("epl", "eclipse public", "eclipse public", "1 0|2 0"),
+    ("eupl", "european union public", "european union public", "1 0|1 1|1 2"),
+    ("gfdl", "free documentation", "(gnu )?free documentation", "1 1|1 2|1 3"),
+    ("gpl", "general public", "(gnu )?general public", "1 0|2 0|3 0|1|2|3"),
     ("gpl", "gpl", "(gnu )?gpl", "1 0|2 0|3 0|1|2|3"),
     ("isc", "isc", "isc", ""),
-    ("lgpl", "lesser", "(gnu )?lesser general public", "2 1|3 0|3"),
+    ("lgpl", "lesser general public", "(gnu )?lesser general public", "2 1|3 0|3"),
     ("lgpl", "lgpl", "(gnu )?lgpl", "2 0|2 1|3 0|2|3"),
-    ("lgpl", "library", "(gnu )?library general public", "2 0|2"),
+    ("lgpl", "library general public", "(gnu )?library general public", "2 0|2"),
     ("mit", "mit", "mit", ""),
-    ("mpl", "mozilla", "mozilla public", "1 0|1 1|2 0"),
-    ("ms-pl", "microsoft", "microsoft public", ""),
-    ("ms-rl", "microsoft", "microsoft reciprocal", ""),
+    ("mpl", "mozilla public", "mozilla public", "1 0|1 1|2 0"),
+    ("ms-pl", "microsoft public", "microsoft public", ""),
+    ("ms-rl", "microsoft reciprocal", "microsoft reciprocal", ""),
     ("mulan", "mulan", "mulan (permissive software|psl)", "1|2"),
-    ("ncsa", "illinois", "university of illinois ncsa open source", ""),
+    ("ncsa", "university of illinois", "university of illinois ncsa open source", ""),
     ("odbl", "odbl", "odbl", "1 0"),
-    ("odbl", "database", "open database", "1 0"),
-    ("ofl", "sil", "sil open font", "1 0|1 1"),
+    ("odbl", "open database", "open database", "1 0"),
+    ("ofl", "sil open font", "sil open font", "1 0|1 1"),
     ("openssl", "openssl", "openssl", ""),
-    ("osl", "open", "open software", "1 0|2 0|2 1|3 0"),
+    ("osl", "open software", "open software", "1 0|2 0|2 1|3 0"),
     ("php", "php", "php", "3 0|3 01"),
     ("postgresql", "postgresql", "postgresql", ""),
-    ("psf", "python", "python software foundation", "2"),
+    ("psf", "python software foundation", "python software foundation", "2"),
     ("ruby", "ruby", "ruby", ""),
-    ("sspl", "server", "server side public", "1"),
+    ("sspl", "server side public", "server side public", "1"),
     ("unlicense", "unlicense", "unlicense", ""),
-    ("upl", "universal", "universal permissive", "1 0"),
-    ("w3c", "w3c", "w3c software( notice)?", ""),
+    ("upl", "universal permissive", "universal permissive", "1 0"),
+    ("w3c", "w3c software", "w3c software( notice)?", ""),
     ("wtfpl", "wtfpl", "wtfpl", "2"),
     ("zlib", "zlib", "zlib( libpng)?", ""),
-    ("zpl", "zope", "zope public", "1 1|2 0|2 1"),
+    ("zpl", "zope public", "zope public", "1 1|2 0|2 1"),
 ]
 # Wordings of a notice: expression around a name, whether it states a version,
 # priority (1 goes first) and confidence.
@@ -85,8 +88,8 @@ WORDINGS = [
 PRIORITIES = (1, 2, 3)
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-# Words of which every notice holds at least one.
-MENTION = r"(?i)licen[sc]e|spdx|gpl|wtfpl|cc0|creative|mozilla|apache|released under|(distributed|available|published) under"
+# Every notice, the base phrases included, holds one of these.
+KEYWORDS = sorted({keyword for _, keyword, _, _ in LICENSES})
 
 
 def signature_rules() -> list[tuple[str, str, str, int, float]]:
@@ -124,7 +127,7 @@ def _detections(mentions: DataFrame) -> DataFrame:
     """Rule hits per document that no other hit of the same or a higher priority contains."""
     spark = mentions.sparkSession
     rules = spark.createDataFrame(signature_rules(), "keyword string, label string, pattern string, priority int, score double")
-    keywords = F.array(*[F.lit(k) for k in sorted({rule[0] for rule in signature_rules()})])
+    keywords = F.array(*[F.lit(k) for k in KEYWORDS])
     gated = mentions.select("row", "norm", F.explode(
         F.filter(keywords, lambda k: F.contains("norm", F.concat(F.lit(" "), k, F.lit(" "))))).alias("keyword"))
     # The rule list has a fixed size.
@@ -148,17 +151,18 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     A to Z are lower-cased; words are runs of letters, digits and characters
     beyond ASCII. The three base phrases are counted wherever their words stand
     consecutively; the signature rules add labels with versions. Only texts
-    that mention a license at all are searched, and each rule only sees texts
-    that hold its keyword. One row per input row; a null text has no words, a
+    that hold a rule's keyword are searched, and each rule only sees texts that
+    hold its own. One row per input row; a null text has no words, a
     document without a notice has empty labels and score 0.
     """
-    text = F.coalesce("text", F.lit(""))
-    counted = stored(docs.select(
-        "doc_id", F.size(F.array_remove(F.split(text, SEPARATORS), "")).cast("long").alias("n_words"),
-        F.when(text.rlike(MENTION), text).alias("text"), F.expr("uuid()").alias("row")), "license-texts")
     norm = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(
-        "text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), SEPARATORS, " ")), F.lit(" "))
-    mentions = counted.where("text is not null").select("row", norm.alias("norm"))
+        F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), SEPARATORS, " ")), F.lit(" "))
+    mentioned = reduce(or_, [F.contains("norm", F.lit(f" {k} ")) for k in KEYWORDS])
+    n_words = F.when(F.col("norm") == "  ", 0).otherwise(F.length("norm") - F.length(F.replace("norm", F.lit(" "), F.lit(""))) - 1)
+    counted = stored(docs.select("doc_id", norm.alias("norm")).select(
+        "doc_id", n_words.cast("long").alias("n_words"), F.when(mentioned, F.col("norm")).alias("norm"),
+        F.expr("uuid()").alias("row")), "license-texts")
+    mentions = counted.where("norm is not null").select("row", "norm")
     spans = [F.coalesce(_word_spans(F.col("norm"), F.lit(f"(?<= ){phrase}(?= )")),
                         F.array().cast("array<struct<first:int,end:int>>")) for phrase in PHRASES]
     base = mentions.select("row", *[s.alias(label) for s, label in zip(spans, PHRASES.values())])
