@@ -173,7 +173,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW
     """
     spark = docs.sparkSession
     items = benchmark.where("text is not null").select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
+        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").distinct()
     words = F.size(F.split("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
     n_blocks = (items.agg(F.sum(words)).first()[0] or 0) // BLOCK_WORDS + 1
     found = docs.withColumn("match", F.struct(
