@@ -39,21 +39,25 @@ def _differing_bits(x: Column, y: Column) -> Column:
 def shared_buckets(buckets: DataFrame) -> DataFrame:
     """Memberships (bucket, id) in buckets of at least two items, with the bucket's ``hub``.
 
-    The hub is the item that meets most others over all of its buckets. In a
-    group of altered copies that is the text they derive from, to which they
-    are closer than to each other.
+    ``buckets`` holds every membership once. The hub is the item that meets
+    most others over all of its buckets. In a group of altered copies that is
+    the text they derive from, to which they are closer than to each other.
     """
-    sizes = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
-    shared = buckets.join(sizes.where("low <> high").select("bucket", "n"), "bucket").distinct()
-    shared = stored(shared, "buckets")
+    # Dealt by bucket once, for the counts and for the join with them.
+    dealt = buckets.select("bucket", "id").repartition("bucket")
+    sizes = dealt.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(dealt.join(sizes, "bucket"), "buckets")
     met = shared.groupBy("id").agg(F.sum("n").alias("met"))
     hubs = shared.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", "id"))["id"].alias("hub"))
     return shared.join(hubs, "bucket").select("bucket", "id", "hub")
 
 
 def _contended(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ids that share a bucket with an item of another component, with their component as label."""
-    placed = members.join(labels, members.id == labels.node, "left").select(
+    """The ids that still share a bucket with an item of another component, with their component as label.
+
+    A bucket's hub has been compared with all of its items.
+    """
+    placed = members.where("id <> hub").join(labels, members.id == labels.node, "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("label"))
     mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     return placed.join(mixed.select("bucket"), "bucket", "left_semi").select("id", "label").distinct()
