@@ -1,10 +1,11 @@
 """From buckets of possibly similar items to the components of those that are.
 
 Pairing all items of a bucket grows with the square of its size. Instead every
-item is first compared with one central item of its bucket. What these
-comparisons connect needs no further comparison. Items that still share a
-bucket with another component are then paired by the rarest elements of their
-sets, which similar sets must share, so no link between components is missed.
+item is first compared with up to three hubs of its bucket, which settles small
+buckets. What these comparisons connect needs no further comparison. Items that
+still share a bucket with another component are then paired by the rarest
+elements of their sets, which similar sets must share, so no link between
+components is missed.
 """
 
 from __future__ import annotations
@@ -37,27 +38,29 @@ def _differing_bits(x: Column, y: Column) -> Column:
 
 
 def shared_buckets(buckets: DataFrame) -> DataFrame:
-    """Memberships (bucket, id) in buckets of at least two items, with the bucket's ``hub``.
+    """Memberships (bucket, id) in buckets of at least two items, with the bucket's ``hubs``.
 
-    ``buckets`` holds every membership once. The hub is the item that meets
-    most others over all of its buckets. In a group of altered copies that is
-    the text they derive from, to which they are closer than to each other.
+    ``buckets`` holds every membership once. The first hub is the item that
+    meets most others over all of its buckets. In a group of altered copies that
+    is the text they derive from, to which they are closer than to each other.
+    The items with the smallest and the largest id are hubs too.
     """
     # Dealt by bucket once, for the counts and for the join with them.
     dealt = buckets.select("bucket", "id").repartition("bucket")
     sizes = dealt.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(dealt.join(sizes, "bucket"), "buckets")
     met = shared.groupBy("id").agg(F.sum("n").alias("met"))
-    hubs = shared.join(met, "id").groupBy("bucket").agg(F.max(F.struct("met", "id"))["id"].alias("hub"))
-    return shared.join(hubs, "bucket").select("bucket", "id", "hub")
+    hubs = shared.join(met, "id").groupBy("bucket").agg(
+        F.array_distinct(F.array(F.max(F.struct("met", "id"))["id"], F.min("id"), F.max("id"))).alias("hubs"))
+    return shared.join(hubs, "bucket").select("bucket", "id", "hubs")
 
 
 def _contended(members: DataFrame, labels: DataFrame) -> DataFrame:
     """The ids that still share a bucket with an item of another component, with their component as label.
 
-    A bucket's hub has been compared with all of its items.
+    A bucket's hubs have been compared with all of its items.
     """
-    placed = members.where("id <> hub").join(labels, members.id == labels.node, "left").select(
+    placed = members.where("not array_contains(hubs, id)").join(labels, members.id == labels.node, "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("label"))
     mixed = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high")
     return placed.join(mixed.select("bucket"), "bucket", "left_semi").select("id", "label").distinct()
@@ -130,7 +133,7 @@ def similar_components(
     do not appear.
     """
     members = stored(members, "buckets")
-    tried = members.where("id <> hub").select(
+    tried = members.select("id", F.explode("hubs").alias("hub")).where("id <> hub").select(
         F.least("hub", "id").alias("a"), F.greatest("hub", "id").alias("b")).distinct()
     tried = stored(tried, "pairs")
     items = stored(contents(members.select("id").distinct()), "contents")
