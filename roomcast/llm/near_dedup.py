@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,6 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomcast.llm import sets as shingle_sets
 from roomcast.llm.candidates import shared_buckets, similar_components
 from roomcast.llm.tables import documents, stored
 from roomcast.llm.words import sequence_hashes, word_hashes
@@ -38,11 +39,6 @@ def shingle_set(text: str, width: int) -> np.ndarray:
     return np.unique(sequence_hashes(word_hashes(words), min(width, len(words))))
 
 
-@lru_cache(maxsize=64)
-def _recent_set(text: str, width: int) -> np.ndarray:
-    return shingle_set(text, width)
-
-
 def _features(width: int):
     @F.pandas_udf("n_shingles long, set_id binary, sketch array<long>")
     def features(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -57,27 +53,6 @@ def _features(width: int):
     return features
 
 
-def _elements(width: int):
-    @F.pandas_udf("array<long>")
-    def elements(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(t, width).view(np.int64) for t in texts], dtype=object)
-
-    return elements
-
-
-def _similar(width: int, min_percent: int):
-    @F.pandas_udf("boolean")
-    def similar(x: pd.Series, y: pd.Series) -> pd.Series:
-        def linked(a: str, b: str) -> bool:
-            s, t = _recent_set(a, width), _recent_set(b, width)
-            common = len(np.intersect1d(s, t, assume_unique=True))
-            return 100 * common >= min_percent * (len(s) + len(t) - common)
-
-        return pd.Series([linked(a, b) for a, b in zip(x, y)], dtype=bool)
-
-    return similar
-
-
 def _rarest_values(sketches: DataFrame) -> DataFrame:
     """Inverted lists (bucket, id) of the sketch values by which similar documents must meet.
 
@@ -134,11 +109,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, min_perce
         return docs.select(F.col("doc_id").alias("id"), F.col("text").alias("content")).where(
             "content is not null").join(ids, "id", "left_semi").distinct()
 
+    shingles = partial(shingle_set, width=width)
+
     def elements(items: DataFrame) -> DataFrame:
-        return items.select("id", F.explode(_elements(width)("content")).alias("element"))
+        return items.select("id", F.explode(shingle_sets.elements(shingles)("content")).alias("element"))
 
     labels = similar_components(
-        shared_buckets(_rarest_values(sketches)), contents, elements, _similar(width, min_percent),
+        shared_buckets(_rarest_values(sketches)), contents, elements, shingle_sets.similar(shingles, min_percent),
         min_percent / 100, _plausible(sketches))
     groups = sets.join(labels, sets.id == labels.node, "left").select(
         "set_id", F.coalesce("component", "id").alias("component"))

@@ -13,13 +13,17 @@ per block the final lane states (u64) and the stream (u32).
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +36,9 @@ END_ID = 2
 LANES = 1024
 BLOCK_IDS = 1 << 18
 SHARD_IDS = 1 << 20
-CACHED_WORDS = 400_000
-PLAIN_SPACE = re.compile("[ \n]+")
+CACHED_WORDS = 600_000
+WORDS_AT_ONCE = 1000
+DOCUMENTS_AT_ONCE = 500
 LOW, WORD_BITS, STATE_BITS = np.uint64(1 << 31), np.uint64(32), 63
 
 SHARDS = "part int, start long, n_ids long, doc_ids array<long>, lengths array<long>, payload binary"
@@ -122,10 +127,11 @@ def decode_ids(payload: bytes) -> np.ndarray:
 
 
 class CachedTokenizer:
-    """The tokenizers library, asked once for each stretch between spaces or line ends.
+    """The tokenizers library, asked once for each distinct word.
 
-    Neither normalisation nor splitting looks across these, so the ids are those
-    of the whole text. The number of remembered stretches is limited.
+    Texts are normalised and split as the vocabulary file states; what is found
+    for a word is kept, up to a fixed number of words. Texts that hold the
+    string of a special token are given to the library whole.
     """
 
     def __init__(self, path: str):
@@ -135,23 +141,57 @@ class CachedTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        with open(path, encoding="utf-8") as f:
+            description = json.load(f)
+        self.words_of = regex.compile(description["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.specials = re.compile("|".join(re.escape(t["content"]) for t in description["added_tokens"]))
+        suffix = description["model"]["end_of_word_suffix"]
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in description["model"]["vocab"].items() if token.endswith(suffix)]] = True
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> np.ndarray:
-        parts = PLAIN_SPACE.split(text)
-        missing = list({p for p in parts if p not in self.known})
-        if missing:
-            if len(self.known) + len(missing) > CACHED_WORDS:
-                self.known.clear()
-                missing = list(set(parts))
-            for part, found in zip(missing, self.tokenizer.encode_batch(missing, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, np.uint32).tobytes()
-        return np.frombuffer(b"".join([self.known[p] for p in parts]), np.uint32)
+    def _words(self, text: str) -> list[str] | None:
+        """The words of a text, or None where they must be left to the library."""
+        normal = unicodedata.normalize("NFC", text)
+        # Character by character, since a capital sigma's lower case depends on its neighbours otherwise.
+        normal = normal.lower() if "Σ" not in normal else "".join(map(str.lower, normal))
+        if self.specials.search(text) or not unicodedata.is_normalized("NFC", normal):
+            return None
+        return self.words_of(normal)
+
+    def _learn(self, words: list[str]) -> None:
+        groups = [words[at:at + WORDS_AT_ONCE] for at in range(0, len(words), WORDS_AT_ONCE)]
+        coded = self.tokenizer.encode_batch_fast([" ".join(some) for some in groups], add_special_tokens=False)
+        for some, encoding in zip(groups, coded):
+            ids = np.array(encoding.ids, np.uint32)
+            ends = (np.flatnonzero(self.ends_word[ids]) + 1) * 4
+            if len(ends) != len(some):
+                raise ValueError("the vocabulary's words do not end where its pattern splits them")
+            found = ids.tobytes()
+            self.known.update(zip(some, [found[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of every text."""
+        split = [self._words(text) for text in texts]
+        distinct = set().union(*[words for words in split if words])
+        missing = distinct - self.known.keys()
+        if len(self.known) + len(missing) > CACHED_WORDS:
+            self.known.clear()
+            missing = distinct
+        self._learn(list(missing))
+        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32) if words is None
+                else np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32) for text, words in zip(texts, split)]
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> CachedTokenizer:
+    """One tokenizer for all tasks of a worker process, so that they share the known words."""
+    return CachedTokenizer(path)
 
 
 def _shards(tokenizer_dir: str | None, end_id: int):
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part = CachedTokenizer(tokenizer_file(tokenizer_dir)), TaskContext.get().partitionId()
+        tokenizer, part = _tokenizer(tokenizer_file(tokenizer_dir)), TaskContext.get().partitionId()
         start, doc_ids, texts, size = 0, [], [], 0
 
         def shard() -> pa.RecordBatch:
@@ -160,13 +200,16 @@ def _shards(tokenizer_dir: str | None, end_id: int):
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, SHARD_SCHEMA)], schema=SHARD_SCHEMA)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                doc_ids.append(doc_id.as_py())
-                texts.append(np.append(tokenizer.encode(text.as_py() or ""), np.uint32(end_id)))
-                size += len(texts[-1])
-                if size >= SHARD_IDS:
-                    yield shard()
-                    start, doc_ids, texts, size = start + size, [], [], 0
+            for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
+                rows = batch.slice(at, DOCUMENTS_AT_ONCE)
+                found = tokenizer.encode([text or "" for text in rows.column(1).to_pylist()])
+                for doc_id, ids in zip(rows.column(0).to_pylist(), found):
+                    doc_ids.append(doc_id)
+                    texts.append(np.append(ids, np.uint32(end_id)))
+                    size += len(texts[-1])
+                    if size >= SHARD_IDS:
+                        yield shard()
+                        start, doc_ids, texts, size = start + size, [], [], 0
         if texts:
             yield shard()
 

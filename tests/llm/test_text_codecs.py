@@ -28,7 +28,7 @@ def test_bpe_equals_the_library(library):
         ids, n, decoded = own.encode(text)
         assert np.frombuffer(ids, "<u4").tolist() == expected and n == len(expected)
         assert decoded == library.decode(expected, skip_special_tokens=False)
-        assert cached.encode(text).tolist() == expected
+        assert cached.encode([text])[0].tolist() == expected
 
 
 @pytest.mark.parametrize("n, symbols", [(0, 1), (1, 1), (1000, 1), (5000, 40), (300_000, 9000)])
