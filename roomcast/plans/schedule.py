@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.functions.times import add_time_range
+from roomcast.operators.assignment import assign_in_order
 from roomcast.operators.overlaps import RANGE, overlap_counts
+from roomcast.operators.recommend import seat_fits
 from roomcast.plans.cleaning import clean_bookings_frame
-from roomcast.plans.recommend import recommend_rooms
+from roomcast.plans.recommend import recommend_rooms, validated_requests
 from roomcast.session import new_work_dir
 from roomcast.sources import configs, tables
 from roomcast.sources.sinks import write_parquet
@@ -70,3 +72,25 @@ def room_availability(spark: SparkSession, data_dir: str) -> DataFrame:
         "request_key", "rank", "room_name", "use_date", *RANGE,
         F.when(known, F.coalesce("overlaps", F.lit(0))).alias("clashes"),
         F.when(known, F.col("overlaps").isNotNull()).alias("booked"))
+
+
+def assign_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve valid requests first come, first served: each gets its best-fitting room that is still free.
+
+    outcome is ``no_slot`` (the request doesn't say when), ``no_fit`` (no room
+    has the capacity), ``full`` (none of those that do is free) or ``assigned``.
+    """
+    catalog = configs.catalog_rooms(tables.room_configs(spark, data_dir))
+    best_first = F.sort_array(F.collect_list(F.struct((-F.col("fit_score")).alias("order"), "catalog_pos")))["catalog_pos"]
+    rooms = seat_fits(catalog).groupBy("seats").agg(best_first.alias("rooms"))
+    valid = validated_requests(spark, data_dir).where("valid").select("request_key", "received_at", "seats")
+    out = new_work_dir(spark, "requests_to_assign")
+    write_parquet(valid.join(request_slots(spark, data_dir), "request_key", "left").join(rooms, "seats", "left"), out)
+    requests = spark.read.parquet(out)
+    booked = catalog_bookings(spark, data_dir).join(catalog.select("room_name", "catalog_pos"), "room_name")
+    complete = requests.dropna(subset=["use_date", *RANGE, "rooms"])
+    assigned = assign_in_order(complete, booked, catalog.count())
+    outcome = (F.when(F.col("use_date").isNull() | F.col("start_time").isNull() | F.col("end_time").isNull(), "no_slot")
+               .when(F.col("rooms").isNull(), "no_fit").when(F.col("catalog_pos").isNull(), "full").otherwise("assigned"))
+    return requests.join(assigned, "request_key", "left").join(catalog.select("catalog_pos", "room_name"), "catalog_pos", "left").select(
+        "request_key", "use_date", *RANGE, outcome.alias("outcome"), "catalog_pos", "room_name")

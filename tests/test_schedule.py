@@ -1,8 +1,11 @@
 import json
+import random
+from datetime import date, datetime
 
 import pytest
 
 from table_helpers import data_dirs, duck, rows_of, sql_rows
+from roomcast.operators.assignment import assign_in_order
 from roomcast.operators.overlaps import overlap_counts
 from roomcast.plans import cleaning, recommend, schedule, schedule_sql
 
@@ -46,3 +49,48 @@ def test_availability_equals_trying_every_booking(spark, data_dir):
     found = schedule.room_availability(spark, data_dir).collect()
     assert len(found) == len(expected)
     assert {(r.request_key, r.rank): tuple(r)[2:] for r in found} == expected
+
+
+def served_one_by_one(requests, taken):
+    """Rooms of requests (key, day, start, end, rooms), which come in order of arrival."""
+    got = {}
+    for key, day, start, end, rooms in requests:
+        for room in rooms:
+            ranges = taken.setdefault((room, day), [])
+            if not any(a < end and start < b for a, b in ranges):
+                ranges.append((start, end))
+                got[key] = room
+                break
+    return got
+
+
+def test_assignment_equals_serving_one_by_one(spark):
+    rng = random.Random(3)
+    day = [date(2026, 1, d) for d in (1, 2, 3)]
+    # One busy day with many equal requests, made up for the test.
+    requests = [(key, datetime(2025, 12, 1, 0, rng.randrange(60)), day[min(2, rng.randrange(9))], *rng.choice(RANGES[:-1]),
+                 rng.choice([[2, 1, 3], [1], [3, 2]])) for key in range(400)]
+    booked = [(day[0], 9.0, 10.3, 1), (day[2], 10.0, 12.0, 2), (day[2], 10.0, 12.0, 2)]
+    table = spark.createDataFrame(requests, "request_key long, received_at timestamp, use_date date, start_time double, "
+                                            "end_time double, rooms array<int>").repartition(5)
+    bookings = spark.createDataFrame(booked, "use_date date, start_time double, end_time double, catalog_pos int")
+    taken = {}
+    for d, a, b, room in booked:
+        taken.setdefault((room, d), []).append((a, b))
+    ordered = [(r[0], *r[2:]) for r in sorted(requests, key=lambda r: (r[1], r[0]))]
+    found = assign_in_order(table, bookings, 3).collect()
+    assert {r.request_key: r.catalog_pos for r in found} == served_one_by_one(ordered, taken)
+    assert assign_in_order(table.limit(0), bookings, 3).collect() == []
+
+
+@pytest.mark.parametrize("data_dir", data_dirs())
+def test_every_valid_request_has_an_outcome(spark, data_dir):
+    found = schedule.assign_rooms(spark, data_dir).collect()
+    valid = recommend.request_validation(spark, data_dir).where("valid").count()
+    assert len(found) == len({r.request_key for r in found}) == valid
+    unserviceable = {r.request_key for r in recommend.unserviceable_requests(spark, data_dir).collect()}
+    for r in found:
+        no_slot = None in (r.use_date, r.start_time, r.end_time)
+        assert (r.outcome == "no_slot") == no_slot
+        assert (r.outcome == "no_fit") == (not no_slot and r.request_key in unserviceable)
+        assert (r.outcome == "assigned") == (r.room_name is not None) == (r.catalog_pos is not None)
