@@ -2,8 +2,10 @@
 
 Every document is parsed, from left to right, into factors: stretches that can
 be copied from earlier text. The earlier text is indexed in blocks, by the
-hashes of all its word windows; each block holds one range of hashes, so a
-window is looked up in one block however large the corpus is. A factor begins
+hashes of all its word windows. The smallest hash among the shorter word runs
+inside a window decides on its block. Equal windows share it, so a window is
+looked up in one block however large the corpus is, and neighbouring windows
+mostly do, so a repeated passage meets few blocks. A factor begins
 at the first window that is found and reaches as far as the following windows
 are found too. Windows across the boundary of two factors are looked up like
 all others, so the result doesn't depend on where a factor happens to end.
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomcast.llm.tables import documents
-from roomcast.llm.words import sequence_hashes, word_hashes
+from roomcast.llm.words import mixed, sequence_hashes, word_hashes
 
 WINDOW_WORDS = 20
 CHUNK_BYTES = 12_000_000
@@ -41,27 +43,40 @@ def _values(planes: bytes, dtype: type) -> np.ndarray:
     return np.cumsum(steps.ravel(), dtype=dtype)
 
 
-def _first_of_each(hashes: np.ndarray) -> np.ndarray:
-    """Mask of the entries that are the first of their hash."""
+def _anchors(words: np.ndarray, width: int) -> np.ndarray:
+    """For every window of ``width`` words, the smallest hash among the runs of about half as many words inside it."""
+    length = (width + 1) // 2
+    smallest, span = sequence_hashes(words, length), 1
+    while span < width - length + 1:
+        step = min(span, width - length + 1 - span)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        span += step
+    return smallest
+
+
+def _stand_earlier(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Mask of the windows whose hash comes before them at another place; a repeated row is no other place."""
     order = np.argsort(hashes, kind="stable")
     ordered = hashes[order]
-    first = np.ones(len(hashes), bool)
-    first[order[1:][ordered[1:] == ordered[:-1]]] = False
-    return first
+    new = np.append(True, ordered[1:] != ordered[:-1])[:len(order)]
+    first = np.empty(len(order), np.int64)
+    first[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    return (ids != ids[first]) | (starts != starts[first])
 
 
-def _chunk_entries(docs: list[tuple[int, np.ndarray]], n_blocks: int) -> pa.Table:
+def _chunk_entries(docs: list[tuple[int, np.ndarray, np.ndarray]], n_blocks: int) -> pa.Table:
     """Index entries of one chunk of documents, split by block.
 
     Windows that already stand earlier in the chunk are settled here and travel
     without their hash, so a block gets a hash once per chunk at most.
     """
     docs.sort(key=lambda d: d[0])
-    hashes = np.concatenate([h for _, h in docs])
-    ids = np.repeat(np.array([d for d, _ in docs], np.int64), [len(h) for _, h in docs])
-    starts = np.concatenate([np.arange(len(h), dtype=np.int32) for _, h in docs])
-    first = _first_of_each(hashes)
-    blocks = (hashes >> np.uint64(33)).astype(np.int64) % n_blocks
+    hashes = np.concatenate([h for _, h, _ in docs])
+    ids = np.repeat(np.array([d for d, _, _ in docs], np.int64), [len(h) for _, h, _ in docs])
+    starts = np.concatenate([np.arange(len(h), dtype=np.int32) for _, h, _ in docs])
+    first = ~_stand_earlier(hashes, ids, starts)
+    # Small hashes are chosen more often as the smallest, so their bits are spread again.
+    blocks = (mixed(np.concatenate([a for _, _, a in docs])) >> np.uint64(33)).astype(np.int64) % n_blocks
     rows = []
     for settled in (False, True):
         chosen = np.flatnonzero(first != settled)
@@ -80,9 +95,10 @@ def _index_entries(n_blocks: int, width: int):
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 text = text.as_py().encode()
-                hashes = sequence_hashes(word_hashes(text.split()), width)
+                words = word_hashes(text.split())
+                hashes = sequence_hashes(words, width)
                 if len(hashes):
-                    docs.append((doc_id.as_py(), hashes))
+                    docs.append((doc_id.as_py(), hashes, _anchors(words, width)))
                     size += len(text)
                 if size >= CHUNK_BYTES:
                     yield from _chunk_entries(docs, n_blocks).to_batches()
@@ -118,7 +134,7 @@ def _found_earlier(block: pa.Table) -> pa.Table:
         shared = np.flatnonzero(np.isin(h, ordered[1:][ordered[1:] == ordered[:-1]]))
         h, d, s = h[shared], d[shared], s[shared]
         order = np.lexsort((s, d))
-        later = order[~_first_of_each(h[order])]
+        later = order[_stand_earlier(h[order], d[order], s[order])]
         settled.append((d[later], s[later]))
     return _by_document(np.concatenate([e[0] for e in settled]), np.concatenate([e[1] for e in settled]))
 
@@ -170,7 +186,8 @@ def without_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> Dat
     n_removed and kept_text (the remaining words, joined by one space), one row
     per input row. A null text has no words; a row without a doc_id keeps all
     its words and is no source for others. Rows that share a doc_id are taken
-    for one document and lose the same positions.
+    for one document and lose the same positions; a repeated row is no source
+    for its own copy.
     """
     found = repeated_windows(docs, width).groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     found = found.select(F.col("doc_id").alias("of_doc"), "starts")
