@@ -19,7 +19,9 @@ from roomcast.operators import features as feat
 from roomcast.operators import metrics
 from roomcast.operators import recommend as rec
 from roomcast.operators.joins import broadcast_if_small
+from roomcast.operators.knn import K_NEIGHBOURS
 from roomcast.operators.split import DEFAULT_SEED, stratified_split
+from roomcast.operators.svm import GAMMA, PENALTY_C, KernelSVMModel, fit_kernel_svm, fit_kernel_svms
 from roomcast.operators.tree import TreeModel, TreeParams, fit_tree
 from roomcast.plans.cleaning import clean_bookings_frame
 from roomcast.session import new_work_dir
@@ -126,12 +128,12 @@ def with_class_weights(df: DataFrame, fit_rows: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- decision tree
 
 def run_tree_training(spark: SparkSession, data_dir: str, params: TreeParams = TreeParams(),
-                      use_price: bool = False) -> dict:
+                      use_price: bool = False, prep: "Prepared | None" = None) -> dict:
     """Train, evaluate and save the pruned tree; write metrics and the test report.
 
     Returns the paths written (``model``, ``metrics``, ``report``, ``split``).
     """
-    prep = prepare(spark, data_dir, use_price)
+    prep = prep or prepare(spark, data_dir, use_price)
     train = with_class_weights(prep.train, prep.train)
     model = fit_tree(train, prep.encoder, prep.labels, params)
     out = new_work_dir(spark, "tree")
@@ -289,26 +291,32 @@ def scaled_columns(encoder: feat.FeatureEncoder) -> dict:
     return {c: encoder.scaled(c) for c in encoder.numeric}
 
 
+def save_svm(spark: SparkSession, model: KernelSVMModel, encoder: feat.FeatureEncoder, path: str) -> None:
+    """Write the model together with its preprocessing."""
+    model.save(spark, path)
+    spark.createDataFrame([(encoder.to_json(),)], "encoder string").write.parquet(f"{path}/encoder")
+
+
+def load_svm(spark: SparkSession, path: str) -> tuple[KernelSVMModel, feat.FeatureEncoder]:
+    encoder = feat.FeatureEncoder.from_json(spark.read.parquet(f"{path}/encoder").first()["encoder"])
+    return KernelSVMModel.load(spark, path), encoder
+
+
 def run_svm_training(spark: SparkSession, data_dir: str, prep: "Prepared | None" = None) -> dict:
     """Fit the kernel SVM on the train split, save it with its encoder, write its metrics row."""
-    from roomcast.operators.svm import fit_kernel_svm
-
     prep = prep or prepare(spark, data_dir)
     train = with_class_weights(prep.train, prep.train)
-    model = fit_kernel_svm(train, prep.labels, prep.encoder.numeric, scaled_columns(prep.encoder),
-                           feat.CATEGORICAL, key_cols=feat.KEY_COLUMNS)
+    model = fit_kernel_svm(train, prep.labels, prep.encoder.numeric, scaled_columns(prep.encoder), feat.CATEGORICAL)
     out = new_work_dir(spark, "svm")
     paths = {"model": f"{out}/model", "metrics": f"{out}/metrics"}
-    model.save(spark, paths["model"])
-    spark.createDataFrame([(prep.encoder.to_json(),)], "encoder string").coalesce(1).write.mode("overwrite").parquet(
-        f"{paths['model']}/encoder")
+    save_svm(spark, model, prep.encoder, paths["model"])
     scored = model.transform(prep.split, scaled_columns(prep.encoder))
     write_parquet(metrics.accuracy_row(scored, "svm"), paths["metrics"])
     return paths
 
 
 def train_room_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kernel SVM (exact-on-training feature map, one-vs-rest, calibrated): its metrics row."""
+    """Calibrated kernel SVM, one room against another: its metrics row."""
     return spark.read.parquet(run_svm_training(spark, data_dir)["metrics"])
 
 
@@ -389,11 +397,59 @@ def _tree_fold_training(folded: DataFrame, k: int, tree_ids: dict, weights: Data
     return exploded.join(F.broadcast(weights.select("fold_id", feat.LABEL, "weight")), ["fold_id", feat.LABEL])
 
 
+def knn_fold_scores(folded: DataFrame, encoders: dict, labels: list, sizes_of_k: list[int]) -> dict[int, list[float]]:
+    """Accuracy on every fold of the neighbours' vote over the other folds, per number of neighbours."""
+    from roomcast.operators import knn
+
+    idx = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("room")) - 1
+    keys = ["grp", *encoders[0].numeric, *feat.CATEGORICAL]
+    train = folded.withColumn("grp", F.explode(F.array(*[F.lit(f) for f in encoders]))).where(
+        F.col("grp") != F.col("fold")).select(*keys, idx.cast("int").alias("label_idx"))
+    queries = folded.withColumn("grp", F.col("fold"))
+    vocab = {f: {c: set(v) for c, v in e.categories.items()} for f, e in encoders.items()}
+    pred = knn.predict_each(queries, train, encoders[0].numeric, {f: e.scales for f, e in encoders.items()}, vocab,
+                            len(labels), sizes_of_k)
+    names = F.array(*[F.lit(x) for x in labels])
+    pred = pred.select(*keys, "neighbours", F.get(names, F.col("prediction")).alias("prediction"))
+    right = F.avg((F.col("room") == F.col("prediction")).cast("double")).alias("accuracy")
+    found = {(r["neighbours"], r["fold"]): r["accuracy"]
+             for r in queries.join(pred, keys).groupBy("neighbours", "fold").agg(right).collect()}
+    return {k: [float(found.get((k, f), 0.0)) for f in encoders] for k in sizes_of_k}
+
+
+def svm_fold_scores(folded: DataFrame, encoders: dict, weights: DataFrame, labels: list,
+                    settings: list[tuple[float, float]]) -> dict[tuple[float, float], list[float]]:
+    """Accuracy on every fold of the kernel SVM fitted on the other folds, per (gamma, penalty)."""
+    numeric = encoders[0].numeric
+
+    def scaled(c: str) -> F.Column:
+        by_fold = [encoders[f].scaled(c) for f in encoders]
+        return F.get(F.array(*by_fold), F.col("fit"))
+
+    rows = folded.withColumn("fit", F.explode(F.array(*[F.lit(f) for f in encoders]))).where(F.col("fit") != F.col("fold"))
+    rows = rows.join(F.broadcast(weights.select(F.col("fold_id").alias("fit"), feat.LABEL, "weight")), ["fit", feat.LABEL])
+    rows = rows.select("fit", "room", "weight", *[scaled(c).alias(c) for c in numeric], *feat.CATEGORICAL)
+    models = fit_kernel_svms(rows, labels, numeric, feat.CATEGORICAL, settings, calibrate=False)
+    table = None
+    for f, encoder in encoders.items():
+        part = folded.where(F.col("fold") == f)
+        for i, setting in enumerate(settings):
+            if (f, *setting) in models:
+                part = models[f, *setting].transform(part, scaled_columns(encoder)).withColumnRenamed("prediction", f"p{i}")
+            else:
+                part = part.withColumn(f"p{i}", F.lit(None).cast("string"))
+        right = [F.coalesce(F.avg(F.coalesce(F.col(f"p{i}") == F.col("room"), F.lit(False)).cast("double")), F.lit(0.0))
+                 for i in range(len(settings))]
+        part = part.agg(F.array(*right).alias("accuracy")).withColumn("fold", F.lit(f))
+        table = part if table is None else table.unionByName(part)
+    found = {r["fold"]: r["accuracy"] for r in table.collect()}
+    return {setting: [float(found[f][i]) for f in encoders] for i, setting in enumerate(settings)}
+
+
 def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     from concurrent.futures import ThreadPoolExecutor
 
     from roomcast.operators.tree import fit_trees
-    from roomcast.operators.svm import fit_kernel_svm
 
     work = new_work_dir(spark, "cross_validation")
     rows = stored_trainable(spark, data_dir, work)
@@ -417,34 +473,11 @@ def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
             pred = F.when(F.col("fold") == f, e) if pred is None else pred.when(F.col("fold") == f, e)
         return fold_scores(folded.withColumn("prediction", pred))
 
-    def knn_scores():
-        from roomcast.operators import knn
-
-        idx = F.array_position(F.array(*[F.lit(x) for x in labels]), F.col("room")) - 1
-        numeric = encoders[0].numeric
-        train = folded.withColumn("grp", F.explode(F.array(*[F.lit(f) for f in range(k)]))).where(
-            F.col("grp") != F.col("fold")
-        ).select("grp", *numeric, *feat.CATEGORICAL, idx.cast("int").alias("label_idx"))
-        queries = folded.withColumn("grp", F.col("fold"))
-        vocab = {f: {c: set(v) for c, v in e.categories.items()} for f, e in encoders.items()}
-        pred = knn.predict(queries, train, numeric, {f: e.scales for f, e in encoders.items()}, vocab, len(labels))
-        names = F.array(*[F.lit(x) for x in labels])
-        pred = pred.select("grp", *numeric, *feat.CATEGORICAL, F.get(names, F.col("prediction")).alias("prediction"))
-        return fold_scores(queries.join(pred, ["grp", *numeric, *feat.CATEGORICAL]))
-
-    def svm_fold(f: int) -> float:
-        enc = encoders[f]
-        train = folded.where(F.col("fold") != f).join(
-            F.broadcast(weights.where(F.col("fold_id") == f).select(feat.LABEL, "weight")), feat.LABEL)
-        model = fit_kernel_svm(train, labels, enc.numeric, scaled_columns(enc), feat.CATEGORICAL, calibrate=False)
-        scored = model.transform(folded.where(F.col("fold") == f), scaled_columns(enc))
-        return float(scored.agg(F.avg(correct)).first()[0])
-
-    with ThreadPoolExecutor(max_workers=k + 2) as pool:
-        tree_f = pool.submit(tree_scores)
-        knn_f = pool.submit(knn_scores)
-        svm_fs = [pool.submit(svm_fold, f) for f in range(k)]
-        results = {"decision_tree": tree_f.result(), "svm": [x.result() for x in svm_fs], "knn": knn_f.result()}
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        tree = pool.submit(tree_scores)
+        knn = pool.submit(knn_fold_scores, folded, encoders, labels, [K_NEIGHBOURS])
+        svm = pool.submit(svm_fold_scores, folded, encoders, weights, labels, [(GAMMA, PENALTY_C)])
+        results = {"decision_tree": tree.result(), "svm": svm.result()[GAMMA, PENALTY_C], "knn": knn.result()[K_NEIGHBOURS]}
     out = []
     for model, scores in results.items():
         arr = np.asarray(scores)
@@ -565,7 +598,6 @@ def project(vectors: DataFrame, comps: np.ndarray, mean: np.ndarray) -> DataFram
 def decision_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted room of the kernel SVM and of kNN over a grid of the train-fitted PCA plane."""
     from roomcast.operators import surface
-    from roomcast.operators.svm import fit_kernel_svm
 
     prep = prepare(spark, data_dir)
     run = new_work_dir(spark, "decision_surface")
