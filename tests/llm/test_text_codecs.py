@@ -84,7 +84,7 @@ text.<p>Second &lt;p&gt; paragraph with several more words.<div class="ad">Buy n
 
 
 def test_main_text():
-    weights = html_text.learned_weights([PAGE])
+    weights = html_text.learned_weights(*html_text._token_counts(PAGE))
     expected = "Title & more\nFirst bold text.\nSecond <p> paragraph with several more words.\nOne\nTwo\nEnd."
     assert html_text.main_text(PAGE, weights) == expected
     assert html_text.main_text(PAGE, html_text.DEFAULT_WEIGHTS) == expected
