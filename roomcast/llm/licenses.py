@@ -73,34 +73,56 @@ LICENSES = [
     ("zlib", "zlib", "zlib( libpng)?", ""),
     ("zpl", "zope public", "zope public", "1 1|2 0|2 1"),
 ]
+# Licenses named like a program or a common word: their names mean the license only next to the word itself, or with a
+# version after "licensed under" and the like.
+SHARED_NAMES = frozenset(("apache", "artistic", "elastic", "isc", "openssl", "php", "postgresql", "ruby", "zlib"))
+# Sentences of the licenses and of the notices they ask for: label, words that the sentence contains, expression.
+SENTENCES = [
+    ("0bsd", "without fee", "permission to use copy modify and or distribute this software for any purpose with or without fee "
+                            "is hereby granted(?! provided)"),
+    ("agpl", "affero general public", "modify it under the terms of the gnu affero general public license"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsl", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy"),
+    ("cc0", "possible under law", "to the extent possible under law .{1,200} waived all copyright"),
+    ("gpl", "general public", "modify it under the terms of the gnu general public license"),
+    ("isc", "without fee", "permission to use copy modify (and or |and )?distribute this software for any purpose with or without fee "
+                           "is hereby granted provided"),
+    ("lgpl", "general public", "modify it under the terms of the gnu (lesser|library) general public license"),
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mpl", "mozilla public", "subject to the terms of the mozilla public license"),
+    ("unlicense", "unencumbered software", "this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "public license", "do what the fuck you want to public license"),
+    ("zlib", "held liable", "in no event will the authors? be held liable for any damages arising from the use of this software"),
+]
 # Wordings of a notice: expression around a name, whether it states a version,
-# priority (1 goes first) and confidence.
+# priority (1 goes first) and confidence. {license} is the word "license", optional after names that mean nothing else.
 WORDINGS = [
     (r"spdx license identifier {name}( license)?( version| v)? {version}( only| or later)?", True, 1, 1.0),
     (r"spdx license identifier {name}", False, 1, 0.95),
     (r"(licensed|released|distributed|available|published) under (the )?(terms of (the )?)?{name}( public)?( license)?"
      r"( version| v)? {version}( international| unported| or later| or any later version)?", True, 1, 1.0),
-    (r"(licensed|released|distributed|available|published) under (the )?(terms of (the )?)?{name}( license)?",
+    (r"(licensed|released|distributed|available|published) under (the )?(terms of (the )?)?{name}{license}",
      False, 2, 0.9),
-    (r"{name}( license)?( version| v)? {version}", True, 3, 0.7),
+    (r"{name}{license}( version| v)? {version}", True, 3, 0.7),
     (r"{name} license", False, 3, 0.6),
 ]
 PRIORITIES = (1, 2, 3)
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Every notice, the base phrases included, holds one of these.
-KEYWORDS = sorted({keyword for _, keyword, _, _ in LICENSES})
+KEYWORDS = sorted({keyword for _, keyword, _, _ in LICENSES} | {keyword for _, keyword, _ in SENTENCES})
 
 
 def signature_rules() -> list[tuple[str, str, str, int, float]]:
-    """(keyword, label, expression, priority, confidence) for every license, version and wording."""
-    rules = []
+    """(keyword, label, expression, priority, confidence) for every sentence and every license, version and wording."""
+    rules = [(keyword, label, f"(?<= ){sentence}(?= )", 1, 0.95) for label, keyword, sentence in SENTENCES]
     for label, keyword, name, versions in LICENSES:
+        word = " license" if label in SHARED_NAMES else "( license)?"
         for wording, versioned, priority, confidence in WORDINGS:
             for version in [v for v in versions.split("|") if v] if versioned else [""]:
                 full = f"{label}-{version.replace(' clause', '').replace(' ', '.')}" if version else label
                 # A higher version is not read as the start of a longer number.
-                pattern = f"(?<= ){wording.format(name=f'(?:{name})', version=version)}(?= )"
+                pattern = f"(?<= ){wording.format(name=f'(?:{name})', version=version, license=word)}(?= )"
                 rules.append((keyword, full, pattern, priority, confidence))
     return rules
 
