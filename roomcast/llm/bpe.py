@@ -8,7 +8,7 @@ import os
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import regex
@@ -19,12 +19,13 @@ from pyspark.sql import types as T
 from roomcast.llm.tables import documents
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 400_000
+# Every worker process keeps so many words, so this number decides on most of its memory.
+CACHED_WORDS = 200_000
+# Up to so many symbols, looking through all pairs for the next merge takes less time than a queue.
+SHORT_WORD = 40
 # Results leave a task in batches of this many documents, so that few of them are in memory together.
 ROWS_AT_ONCE = 500
 CODED = {"ids": pa.binary(), "n_tokens": pa.int64(), "decoded": pa.string()}
-# Spaces and line ends separate words in any case; all else is left to the vocabulary's own pattern.
-PLAIN_SPACE = re.compile("[ \n]+")
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -39,6 +40,26 @@ def _byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
+def plain_parts(text: str) -> list[str]:
+    """A text cut at spaces and line ends, which separate words in any case; all else is left to the vocabulary's pattern."""
+    return text.replace("\n", " ").split(" ")
+
+
+class Known(dict):
+    """What ``find`` gives for a key, kept for up to a fixed number of keys."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.find(key)
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[key] = found
+        return found
+
+
 class WordBPE:
     """Encoder and decoder for a vocabulary with word ends.
 
@@ -60,11 +81,28 @@ class WordBPE:
         self.pattern = regex.compile(description["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.specials)) + ")")
         self.characters = _byte_characters()
-        self.cache: dict[str, tuple[bytes, int, str]] = {}
-        self.words: dict[str, list[int]] = {}
+        # The same word comes with different capitals and punctuation around it, so both are kept.
+        self.parts, self.words = Known(self._encode_part), Known(self._encode_word)
 
     def merged(self, symbols: list[str]) -> list[str]:
-        """Merge neighbours in order of rank, the leftmost first among equals.
+        """Merge neighbours in order of rank, the leftmost first among equals."""
+        return self._merged_short(symbols) if len(symbols) <= SHORT_WORD else self._merged_long(symbols)
+
+    def _merged_short(self, symbols: list[str]) -> list[str]:
+        rank, never = self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, never) for pair in zip(symbols, symbols[1:])]
+        while ranks and (lowest := min(ranks)) < never:
+            i = ranks.index(lowest)
+            symbols[i] += symbols.pop(i + 1)
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((symbols[i - 1], symbols[i]), never)
+            if i < len(ranks):
+                ranks[i] = rank((symbols[i], symbols[i + 1]), never)
+        return symbols
+
+    def _merged_long(self, symbols: list[str]) -> list[str]:
+        """Takes time in proportion to the word's length, but for a logarithm.
 
         The symbols form a doubly linked list. The queue holds every pair that
         arose; an entry is stale, and skipped, once a symbol of its pair has changed.
@@ -90,48 +128,29 @@ class WordBPE:
                         heapq.heappush(queue, (ranks[pair], k, *pair))
         return [s for s in symbols if s]
 
-    def _encode_plain(self, text: str) -> list[int]:
+    def _encode_word(self, word: str) -> bytes:
+        symbols = [self.characters[b] for b in word.encode()]
+        symbols[-1] += self.end
+        return array("I", [self.ids[s] for s in self.merged(symbols)]).tobytes()
+
+    def _encode_plain(self, text: str) -> bytes:
         text = unicodedata.normalize("NFC", text)
         # Character by character, since a capital sigma's lower case depends on its neighbours otherwise.
         text = text.lower() if "Σ" not in text else "".join(map(str.lower, text))
-        ids = []
-        for word in self.pattern.findall(text):
-            # The same word comes with different capitals and punctuation around it.
-            known = self.words.get(word)
-            if known is None:
-                if len(self.words) >= CACHED_WORDS:
-                    self.words.clear()
-                symbols = [self.characters[b] for b in word.encode()]
-                symbols[-1] += self.end
-                known = self.words[word] = [self.ids[s] for s in self.merged(symbols)]
-            ids += known
-        return ids
-
-    def _encode_part(self, text: str) -> tuple[bytes, int, str]:
-        """Ids as little-endian 32-bit integers, their number, and the decoded text."""
-        ids = []
-        for part in self.special_pattern.split(text):
-            ids += [self.specials[part]] if part in self.specials else self._encode_plain(part)
-        return array("I", ids).tobytes(), len(ids), self.decode(ids)
-
-    def decode(self, ids: list[int]) -> str:
+        return b"".join(map(self.words.__getitem__, self.pattern.findall(text)))
+
+    def _encode_part(self, text: str) -> bytes:
+        return b"".join([array("I", [self.specials[part]]).tobytes() if part in self.specials else self._encode_plain(part)
+                         for part in self.special_pattern.split(text)])
+
+    def decode(self, ids: Iterable[int]) -> str:
         """The vocabulary's strings, word ends included, joined by one space."""
-        return " ".join([self.tokens[i] for i in ids])
+        return " ".join(map(self.tokens.__getitem__, ids))
 
     def encode(self, text: str) -> tuple[bytes, int, str]:
-        """Ids of a text as little-endian 32-bit integers, their number, and the decoded text.
-
-        Words recur, so what was found for them is kept, up to a fixed number.
-        """
-        cache, found = self.cache, []
-        for part in PLAIN_SPACE.split(text):
-            known = cache.get(part)
-            if known is None:
-                if len(cache) >= CACHED_WORDS:
-                    cache.clear()
-                known = cache[part] = self._encode_part(part)
-            found.append(known)
-        return b"".join([f[0] for f in found]), sum([f[1] for f in found]), " ".join([f[2] for f in found if f[1]])
+        """Ids of a text as little-endian 32-bit integers, their number, and the decoded text."""
+        ids = b"".join(map(self.parts.__getitem__, plain_parts(text)))
+        return ids, len(ids) // 4, self.decode(memoryview(ids).cast("I"))
 
 
 def _coded(folder: str | None):

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -31,6 +32,27 @@ def test_bpe_equals_the_library(library):
         assert cached.encode([text])[0].tolist() == expected
 
 
+def test_kept_words_fit_into_100_mb():
+    own, rng = bpe.WordBPE(bpe.tokenizer_file()), random.Random(7)
+    words = {"".join(rng.choices("abcdefghijkl", k=9)) for _ in range(20_000)}
+    text = " ".join(words)
+    tracemalloc.start()
+    try:
+        own.encode(text)
+        kept = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert kept / len(words) * bpe.CACHED_WORDS < 100e6
+
+
+def test_short_and_long_words_are_merged_alike():
+    own, rng = bpe.WordBPE(bpe.tokenizer_file()), random.Random(8)
+    for n in range(1, 60):
+        symbols = rng.choices("aeinrstlh", k=n)
+        symbols[-1] += own.end
+        assert own._merged_short(symbols[:]) == own._merged_long(symbols[:])
+
+
 @pytest.mark.parametrize("n, symbols", [(0, 1), (1, 1), (1000, 1), (5000, 40), (300_000, 9000)])
 def test_token_payload_round_trip(n, symbols):
     ids = (np.random.default_rng(n).zipf(1.3, n) % symbols).astype(np.uint32) * 7
